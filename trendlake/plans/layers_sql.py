@@ -40,19 +40,45 @@ def _utc(c: str) -> str:
 
 AS_OF = f"TIMESTAMP '{DEFAULT_AS_OF.strftime('%Y-%m-%d %H:%M:%S')}'"
 
-TREND_DEDUP = """
+def trend_dedup(source: str = "trend_signals_raw") -> str:
+    return f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY ingested_at DESC,
     source ASC NULLS LAST, season ASC NULLS LAST, colour ASC NULLS LAST,
     silhouette ASC NULLS LAST, captured_at ASC NULLS LAST, payload ASC NULLS LAST) AS rn
-  FROM trend_signals_raw) WHERE rn = 1
+  FROM {source}) WHERE rn = 1
 """
 
-SILVER_TREND_SIGNALS = f"""
+
+def silver_trend_signals(source: str = "trend_signals_raw") -> str:
+    return f"""
 SELECT signal_id, source, season, colour, silhouette, {_ts('captured_at')} AS captured_at
-FROM ({TREND_DEDUP}) WHERE season IS NOT NULL AND colour IS NOT NULL
+FROM ({trend_dedup(source)}) WHERE season IS NOT NULL AND colour IS NOT NULL
+"""
+
+
+def gold_trends(source: str = "trend_signals_raw") -> str:
+    return f"""
+SELECT season || '-' || colour || '-' || coalesce(silhouette, 'na') AS trend_id,
+  season, colour, silhouette, count(*)::INTEGER AS signal_count, max(captured_at) AS last_seen_at
+FROM ({silver_trend_signals(source)}) GROUP BY season, colour, silhouette
+"""
+
+
+def gold_trend_documents(source: str = "trend_signals_raw") -> str:
+    return f"""
+SELECT trend_id AS document_id,
+  'Season: ' || season || '. Colour: ' || colour || '. Silhouette: ' ||
+  coalesce(silhouette, 'unspecified') || '. Observed in ' || signal_count::VARCHAR || ' signals.'
+    AS document_text,
+  season, {AS_OF} AS refreshed_at
+FROM ({gold_trends(source)})
 """
 
+
+TREND_DEDUP = trend_dedup()
+SILVER_TREND_SIGNALS = silver_trend_signals()
+
 SILVER_INVENTORY = f"""
 SELECT sku, warehouse, q AS quantity_on_hand, d AS as_of_date FROM (
   SELECT sku, warehouse, {_int('quantity_on_hand')} AS q, {_date('as_of_date')} AS d,
@@ -111,20 +137,8 @@ SELECT signal_id, source, season, colour, silhouette, captured_at, payload, inge
 FROM ({TREND_DEDUP}) WHERE season IS NULL OR colour IS NULL
 """
 
-GOLD_TRENDS = f"""
-SELECT season || '-' || colour || '-' || coalesce(silhouette, 'na') AS trend_id,
-  season, colour, silhouette, count(*)::INTEGER AS signal_count, max(captured_at) AS last_seen_at
-FROM ({SILVER_TREND_SIGNALS}) GROUP BY season, colour, silhouette
-"""
-
-GOLD_TREND_DOCUMENTS = f"""
-SELECT trend_id AS document_id,
-  'Season: ' || season || '. Colour: ' || colour || '. Silhouette: ' ||
-  coalesce(silhouette, 'unspecified') || '. Observed in ' || signal_count::VARCHAR || ' signals.'
-    AS document_text,
-  season, {AS_OF} AS refreshed_at
-FROM ({GOLD_TRENDS})
-"""
+GOLD_TRENDS = gold_trends()
+GOLD_TREND_DOCUMENTS = gold_trend_documents()
 
 GOLD_CLIMATE_PROFILE = f"""
 SELECT region, season, avg_temp_c, avg_rainfall_mm,
