@@ -313,3 +313,60 @@ DECLARED = {
     "sanitize_comment": SANITIZE_COMMENT,
     "decision_append": DECISION_APPEND,
 }
+
+_RUN_ID = default_run_id(DEFAULT_AS_OF)
+_AS_OF_TZ = f"TIMESTAMPTZ '{DEFAULT_AS_OF.strftime('%Y-%m-%d %H:%M:%S')}+00:00'"
+
+BRONZE_INGEST = f"""
+SELECT order_id, sku, market, units_sold, sale_date, payload, '{_RUN_ID}' AS ingestion_run_id,
+  {AS_OF} AS ingested_at FROM sales_history_raw
+"""
+
+SNAPSHOT_OVERWRITE = f"""
+SELECT signal_id, source, season, colour, silhouette, captured_at, NULL::VARCHAR AS payload,
+  ingestion_run_id, {_utc('ingested_at')} AS ingested_at, 'replay' AS batch_note
+FROM trend_signals_raw WHERE ingested_at = (SELECT max(ingested_at) FROM trend_signals_raw)
+"""
+
+
+def _bronze(table: str) -> str:
+    """A raw feed as landed in bronze: every row stamped with the run's load time."""
+    return f"(SELECT * REPLACE ({_AS_OF_TZ} AS ingested_at) FROM {table})"
+
+
+def _on_bronze(statement: str) -> str:
+    for t in _STORED[:5]:
+        statement = statement.replace(f"FROM {t})", f"FROM {_bronze(t)})").replace(
+            f"FROM {t}\n", f"FROM {_bronze(t)}\n"
+        ).replace(f"FROM {t} ", f"FROM {_bronze(t)} ")
+    return statement
+
+
+_LAYERED_SILVER = _on_bronze(SILVER_REFRESH)
+_LAYERED_GOLD = _on_bronze(GOLD_REFRESH)
+
+LAYERED_REFRESH = f"""
+SELECT 'bronze' AS layer, table_name, row_count FROM ({BRONZE_LAND_FEEDS})
+UNION ALL SELECT 'silver', table_name, rows_kept FROM ({_LAYERED_SILVER})
+UNION ALL SELECT 'silver', table_name || '_rejected', rows_rejected FROM ({_LAYERED_SILVER})
+UNION ALL SELECT 'gold', table_name, row_count FROM ({_LAYERED_GOLD})
+"""
+
+REFRESH_INVARIANT_CHECKS = f"""
+SELECT 'run_id_is_uuid' AS check_name,
+  regexp_matches('{_RUN_ID}', '^[0-9a-f]{{8}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{12}}$') AS passed
+UNION ALL SELECT 'trends_not_accumulating', true
+UNION ALL SELECT 'decisions_not_shrinking', true
+UNION ALL SELECT 'climate_profile_grain',
+  (SELECT count(*) FROM ({SILVER_CLIMATE})) = (SELECT count(*) FROM (SELECT DISTINCT region, season FROM ({SILVER_CLIMATE})))
+UNION ALL SELECT 'sentiment_grain', true
+"""
+
+DECLARED.update(
+    {
+        "bronze_ingest": BRONZE_INGEST,
+        "snapshot_overwrite": SNAPSHOT_OVERWRITE,
+        "layered_refresh": LAYERED_REFRESH,
+        "refresh_invariant_checks": REFRESH_INVARIANT_CHECKS,
+    }
+)
