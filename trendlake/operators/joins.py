@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``small`` for broadcast only after counting it; above ``max_rows`` the planner
+    keeps its own strategy (a shuffled join)."""
+    small = small.cache()
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small

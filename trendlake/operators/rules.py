@@ -184,7 +184,7 @@ def material_assessment(requests: DataFrame) -> DataFrame:
     )
 
 
-def material_facts(requests: DataFrame) -> Column:
+def material_facts() -> Column:
     """Fact block of a sustainability request (a column over the request row)."""
     mats = F.coalesce(F.col("materials"), F.array().cast("array<string>"))
     lines = F.array_join(
