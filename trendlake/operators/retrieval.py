@@ -96,13 +96,14 @@ class TermIndex:
 
 def _build_index(docs: DataFrame, max_documents: int, max_postings: int) -> TermIndex:
     vec = vectors(docs, ["document_id", "document_text"], "document_text")
-    stats = vec.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("terms")).alias("p")).first()
-    if stats["n"] > max_documents or (stats["p"] or 0) > max_postings:
+    rows = vec.limit(max_documents + 1).collect()
+    postings = sum(len(r["terms"] or []) for r in rows)
+    if len(rows) > max_documents or postings > max_postings:
         raise ValueError(
-            f"document table too large to broadcast ({stats['n']} documents, {stats['p']} postings); "
-            "use top_k_approximate"
+            f"document table too large to broadcast (over {max_documents} documents or "
+            f"{max_postings} postings); use top_k_approximate"
         )
-    return TermIndex(vec.collect())
+    return TermIndex(rows)
 
 
 def top_k_exact(

@@ -10,7 +10,8 @@ with the same parameters give the same tables.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -70,6 +71,17 @@ def _counts(rows: list[tuple], schema: str, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _each(items: Iterable, work: Callable) -> list:
+    """Run independent per-table jobs concurrently; results come back in input order.
+
+    Each table is its own Spark job, so the scheduler can run small tables side by side
+    instead of leaving the cluster idle between them.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(len(items), 5))) as pool:
+        return list(pool.map(work, items))
+
+
 # ---------------------------------------------------------------- scans and landing
 
 
@@ -109,10 +121,11 @@ def land_all_feeds(
     lake: Lake, source: Source, run_id: str, as_of: datetime
 ) -> DataFrame:
     """Land the five feeds under one run id and load time; one count row per feed."""
-    rows = []
-    for name in RAW_FEEDS:
+    def land(name: str) -> tuple:
         stored = land_feed(lake, source(name), name, run_id, as_of)
-        rows.append((name, stored.count(), run_id))
+        return (name, stored.count(), run_id)
+
+    rows = _each(RAW_FEEDS, land)
     return _counts(rows, "table_name string, row_count bigint, ingestion_run_id string", lake.spark)
 
 
@@ -299,8 +312,7 @@ def refresh_silver(lake: Lake, source: Source) -> DataFrame:
 
     The typed candidate rows of a feed are computed once and kept for both outputs.
     """
-    rows = []
-    for spec in silver.FEEDS:
+    def clean_feed(spec: silver.FeedCleaning) -> tuple:
         raw = source(spec.raw)
         cand = silver._with_typed(spec, silver.candidates(spec, raw)).persist(
             StorageLevel.MEMORY_AND_DISK
@@ -318,7 +330,9 @@ def refresh_silver(lake: Lake, source: Source) -> DataFrame:
             rejected = lake.overwrite(bad, "silver", f"{spec.table}_rejected").count()
         finally:
             cand.unpersist()
-        rows.append((spec.table, raw.count(), kept + rejected, kept, rejected))
+        return (spec.table, raw.count(), kept + rejected, kept, rejected)
+
+    rows = _each(silver.FEEDS, clean_feed)
     return _counts(
         rows,
         "table_name string, rows_read bigint, rows_candidate bigint, rows_kept bigint, "
