@@ -28,14 +28,18 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``name``: sum or max of ``value`` over the key's earlier rows (and this one if inclusive).
 
-    Values must be non-negative for ``max``; an empty prefix gives 0.
+    Values must be non-negative for ``max``; an empty prefix gives 0. A frame that already
+    carries a ``_bucket`` column (see ``bucketed``) is windowed on it and keeps it, so a chain
+    of running totals stays on one partitioning.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported running aggregate: {how}")
     agg = F.sum if how == "sum" else F.max
     zero = F.lit(0)
     keys = list(keys)
-    d = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    made_bucket = "_bucket" not in df.columns
+    d = df.withColumn("_bucket", bucket) if made_bucket else df
+    d = d.withColumn("_v", value)
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, end
@@ -48,4 +52,16 @@ def running_aggregate(
     prior = F.coalesce(F.col("_prior"), zero)
     local = F.coalesce(F.col("_local"), zero)
     combined = prior + local if how == "sum" else F.greatest(prior, local)
-    return joined.withColumn(name, combined).drop("_bucket", "_v", "_local", "_prior")
+    out = joined.withColumn(name, combined).drop("_v", "_local", "_prior")
+    return out.drop("_bucket") if made_bucket else out
+
+
+def bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, num_partitions: int | None = None) -> DataFrame:
+    """Add ``_bucket`` and hash-partition on (keys, bucket).
+
+    Later grouping or windowing on (keys, bucket, ...) then reuses this partitioning instead
+    of shuffling again.
+    """
+    d = df.withColumn("_bucket", bucket)
+    cols = [*keys, "_bucket"]
+    return d.repartition(num_partitions, *cols) if num_partitions else d.repartition(*cols)

@@ -14,6 +14,7 @@ so a collection holding a large share of the log is spread over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +42,14 @@ def stage_name(stage: Column) -> Column:
     return expr
 
 
-def distinct_decisions(decisions: DataFrame) -> DataFrame:
-    """One row per decision id (retried appends are exact copies)."""
-    return decisions.dropDuplicates(["decision_id"])
+def distinct_decisions(decisions: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+    """One row per decision id (retried appends are exact copies), partitioned for the replay.
+
+    Copies share their collection and time, hence their bucket, so they are removed inside
+    the (collection, bucket) partitioning that the running totals use next.
+    """
+    d = prefix.bucketed(decisions, [KEY], F.date_trunc(bucket_unit, F.col("decided_at")))
+    return d.dropDuplicates([KEY, "_bucket", "decision_id"])
 
 
 def running_aggregate(
@@ -65,7 +71,7 @@ def _is(kind: str) -> Column:
 
 def approval_stage(decisions: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """Current stage of every collection in the log."""
-    d = distinct_decisions(decisions)
+    d = distinct_decisions(decisions, bucket_unit)
     d = running_aggregate(d, _is(ESCALATE), "_epoch", bucket_unit=bucket_unit)
     per_epoch = d.groupBy(KEY, "_epoch").agg(
         F.sum(_is(APPROVE)).alias("_approvals"),
@@ -104,13 +110,15 @@ def approval_stage_timeline(decisions: DataFrame, bucket_unit: str = "hour") ->
     With A the running count of approvals and L the value of A at the latest escalation, the
     approvals of the current epoch are A - L; the stage is final once any row reached four.
     """
-    d = distinct_decisions(decisions).select(
-        "decision_id", KEY, "decided_at", "decision_type"
+    d = distinct_decisions(decisions, bucket_unit).select(
+        "decision_id", KEY, "decided_at", "decision_type", "_bucket"
     )
-    d = running_aggregate(d, _is(APPROVE), "_a", bucket_unit=bucket_unit)
+    # Each pass reads its input twice (rows and bucket totals); keeping each pass's output
+    # stops the next pass from expanding the whole history again.
+    d = running_aggregate(d, _is(APPROVE), "_a", bucket_unit=bucket_unit).persist(StorageLevel.MEMORY_AND_DISK)
     at_escalation = F.when(F.col("decision_type") == ESCALATE, F.col("_a")).otherwise(0)
     d = running_aggregate(d, at_escalation, "_l_before", how="max", inclusive=False,
-                          bucket_unit=bucket_unit)
+                          bucket_unit=bucket_unit).persist(StorageLevel.MEMORY_AND_DISK)
     a_before = F.col("_a") - _is(APPROVE)
     l_after = F.greatest(F.col("_l_before"), at_escalation)
     d = d.withColumn("_n_before", a_before - F.col("_l_before")).withColumn(
