@@ -66,12 +66,14 @@ def sync_document_index(
     latest = versions.agg(F.max("version")).first()[0]
     if latest is None:
         lake.overwrite(retrieval.build_index(previous_docs, embedder), "index", "v1")
-        lake.append(lake.spark.createDataFrame([(1, lake.path("index", "v1"))], versions.schema), "index", "versions")
+        first = lake.current_path("index", "v1")
+        lake.append(lake.spark.createDataFrame([(1, first)], versions.schema), "index", "versions")
         latest = 1
     old = lake.read("index", f"v{latest}")
     nxt = latest + 1
     lake.overwrite(retrieval.sync_index(old, current_docs, embedder), "index", f"v{nxt}")
-    lake.append(lake.spark.createDataFrame([(nxt, lake.path("index", f"v{nxt}"))], versions.schema), "index", "versions")
+    written = lake.current_path("index", f"v{nxt}")
+    lake.append(lake.spark.createDataFrame([(nxt, written)], versions.schema), "index", "versions")
     return retrieval.diff_snapshots(previous_docs, current_docs)
 
 

@@ -59,7 +59,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Lake:
-    """Layered Parquet tables under one root: ``<root>/<layer>/<table>``."""
+    """Layered Parquet tables under one root: ``<root>/<layer>/<table>``.
+
+    A snapshot table is a set of immutable versions, ``<table>/v<N>-<id>``, and an
+    append-only version log, ``<table>/_log``. Replacing a table writes a new version and then
+    logs it, so readers see either the old or the new snapshot, never a partial one, and no
+    file is ever deleted. Append-only tables (the decision log, metrics) are plain Parquet
+    datasets that only gain files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,8 +75,26 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _log(self, layer: str, name: str) -> str:
+        return f"{self.path(layer, name)}/_log"
+
+    def _versions(self, layer: str, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._log(layer, name))
+        except AnalysisException:
+            return None
+
+    def current_path(self, layer: str, name: str) -> str | None:
+        """Path of the newest committed version of a snapshot table, or None."""
+        log = self._versions(layer, name)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("path").first()
+        return row["path"] if row else None
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        current = self.current_path(layer, name)
+        return self.spark.read.parquet(current or self.path(layer, name))
 
     def schema(self, layer: str, name: str) -> T.StructType | None:
         try:
@@ -84,6 +109,21 @@ class Lake:
         target = _strip_scheme(self.path(layer, name)).rstrip("/") + "/"
         return any(_strip_scheme(f).startswith(target) for f in _input_files(df))
 
+    def _commit(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        log = self._versions(layer, name)
+        latest = log.agg(F.max("version")).first()[0] if log is not None else None
+        version = (latest or 0) + 1
+        path = f"{self.path(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        entry = self.spark.createDataFrame([(version, path)], "version bigint, path string")
+        entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
+            self._log(layer, name)
+        )
+        return self.spark.read.parquet(path)
+
     def overwrite(
         self,
         df: DataFrame,
@@ -95,34 +135,26 @@ class Lake:
         """Replace a table with a frame and return the stored table.
 
         With ``merge_schema`` the old columns stay (NULL where the new frame lacks them) and
-        new columns follow them. A frame that reads the table it replaces is checkpointed
-        first, so the overwrite never deletes its own input.
+        new columns follow them. The new snapshot is written beside the old one, so a frame
+        that reads the table it replaces is safe.
         """
         if merge_schema:
             old = self.schema(layer, name)
             if old is not None:
                 df = widen(df, old)
-        if self._reads_target(df, layer, name):
-            df = materialize(df)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self._commit(df, layer, name, partition_by)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Add rows to a table, creating it when absent; existing rows are never rewritten."""
+        """Add rows to an append-only table, creating it when absent; rows are never rewritten."""
         if self._reads_target(df, layer, name):
             df = materialize(df)
         df.write.mode("append").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self.spark.read.parquet(self.path(layer, name))
 
     def create_if_absent(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        """Create an empty table with a fixed schema unless one exists; return the table."""
+        """Create an empty append-only table with a fixed schema unless one exists."""
         if not self.exists(layer, name):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(
-                self.path(layer, name)
-            )
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def insert_overwrite_typed(
@@ -130,22 +162,20 @@ class Lake:
     ) -> DataFrame:
         """Replace a fixed-schema table's rows, filling columns by position.
 
-        Values are cast to the declared types. Integer narrowing is checked before the old
-        rows are touched: a value outside the target range fails the call and keeps them.
+        The table is created empty when absent. Values are cast to the declared types; a value
+        outside a narrowed integer type fails the call before a new version is committed, so
+        the old rows stay current.
         """
-        self.create_if_absent(layer, name, schema)
+        if not self.exists(layer, name):
+            self._commit(self.spark.createDataFrame([], schema), layer, name)
         if len(df.columns) != len(schema.fields):
             raise ValueError(
                 f"{name}: frame has {len(df.columns)} columns, table has {len(schema.fields)}"
             )
-        positional = df.toDF(*[f.name for f in schema.fields])
-        staged = materialize(positional)
+        staged = materialize(df.toDF(*[f.name for f in schema.fields]))
         _check_narrowing(staged, schema)
-        typed = staged.select(
-            [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-        typed.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        typed = staged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self._commit(typed, layer, name)
 
 
 def widen(df: DataFrame, old: T.StructType) -> DataFrame:
