@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ DEFAULT_K = 3
 SCORE_DIGITS = 9
 MAX_BROADCAST_DOCUMENTS = 500_000
 MAX_BROADCAST_POSTINGS = 20_000_000
+DENSE_LIMIT = 5_000_000
 EMBEDDING_DIM = 64
 
 RETRIEVAL_SCHEMA = T.StructType(
@@ -69,9 +71,46 @@ class TermIndex:
             t: (np.array(d, dtype=np.int64), np.array(w, dtype=np.float64)) for t, (d, w) in postings.items()
         }
 
+        self.vocab = {t: j for j, t in enumerate(self.postings)}
+        self.dense = None
+        if len(self.vocab) * len(self.ids) <= DENSE_LIMIT:
+            m = np.zeros((len(self.vocab), len(self.ids)), dtype=np.float64)
+            for t, (docs, tfs) in self.postings.items():
+                m[self.vocab[t], docs] = tfs
+            self.dense = m
+
     def __len__(self) -> int:
         return len(self.ids)
 
+    def top_k_batch(self, terms_list, norms, k: int) -> list[list[tuple[int, int, float]]]:
+        """top_k for a batch of queries, scored as one matrix product when the index is small."""
+        if self.dense is None or len(self.ids) == 0:
+            return [self.top_k(t, n, k) for t, n in zip(terms_list, norms)]
+        q = np.zeros((len(terms_list), len(self.vocab)), dtype=np.float64)
+        for i, terms in enumerate(terms_list):
+            for t in terms if terms is not None else []:
+                j = self.vocab.get(t["term"])
+                if j is not None:
+                    q[i, j] += t["tf"]
+        dots = q @ self.dense
+        qn = np.array([n or 0.0 for n in norms], dtype=np.float64)
+        denom = np.outer(qn, self.norms)
+        scores = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+        rounded = np.round(scores, SCORE_DIGITS)
+        n = len(self.ids)
+        take = min(k, n)
+        out = []
+        for i in range(len(terms_list)):
+            row = rounded[i]
+            if take < n:
+                cut = np.partition(row, n - take)[n - take]
+                cand = np.nonzero(row >= cut)[0]
+            else:
+                cand = np.arange(n)
+            best = cand[np.lexsort((cand, -row[cand]))][:take]
+            out.append([(rank + 1, int(j), float(scores[i, j])) for rank, j in enumerate(best)])
+        return out
+
     def top_k(self, terms, q_norm: float, k: int) -> list[tuple[int, int, float]]:
         n = len(self.ids)
         if n == 0:
@@ -118,14 +157,20 @@ def top_k_exact(
     """The k best documents per query: score (rounded) descending, then id, then text."""
     spark = queries.sparkSession
     index = spark.sparkContext.broadcast(_build_index(docs, max_documents, max_postings))
-    qv = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id")
+    # Scoring is CPU-bound on small rows; spread the briefs over the shuffle partitions so a
+    # single-file brief table is not scored in one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    qv = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id").repartition(
+        parts, "request_id"
+    )
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         idx = index.value
         for batch in batches:
             out = []
-            for rid, terms, norm in zip(batch["request_id"], batch["terms"], batch["norm"]):
-                for rank, i, s in idx.top_k(terms, norm, k):
+            ranked = idx.top_k_batch(list(batch["terms"]), list(batch["norm"]), k)
+            for rid, hits in zip(batch["request_id"], ranked):
+                for rank, i, s in hits:
                     out.append((rid, rank, idx.ids[i], idx.texts[i], s))
             yield pd.DataFrame(out, columns=RETRIEVAL_SCHEMA.fieldNames())
 
@@ -155,12 +200,16 @@ def top_k_approximate(
     which rank best among documents sharing only common terms. A document sharing only
     common terms but with a larger norm is where the result may differ from the exact ranking.
     """
+    # Both vector frames feed several branches (document frequencies, candidates, scoring);
+    # keeping them avoids recomputing their inputs for each branch.
     d = vectors(
         docs.withColumn("_doc", F.xxhash64("document_id", "document_text")),
         ["_doc", "document_id", "document_text"],
         "document_text",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    q = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id").persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    q = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id")
     n_docs = d.agg(F.count(F.lit(1))).first()[0]
     d_post = d.select("_doc", F.explode("terms").alias("t")).select("_doc", F.col("t")["term"].alias("term"))
     df_terms = d_post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -180,9 +229,10 @@ def top_k_approximate(
         F.map_from_entries(F.transform("terms", lambda t: F.struct(t["term"], t["tf"]))).alias("d_map"),
         F.col("norm").alias("d_norm"),
     )
+    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_docs = pairs.join(d_full, "_doc").repartition(parts, "request_id")
     scored = (
-        pairs.join(q.select("request_id", F.col("terms").alias("q_terms"), F.col("norm").alias("q_norm")), "request_id")
-        .join(d_full, "_doc")
+        with_docs.join(q.select("request_id", F.col("terms").alias("q_terms"), F.col("norm").alias("q_norm")), "request_id")
         .select(
             "request_id", "document_id", "document_text",
             exact_score(F.col("q_terms"), F.col("q_norm"), F.col("d_map"), F.col("d_norm")).alias("score"),
