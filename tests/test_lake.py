@@ -45,3 +45,15 @@ def test_typed_insert_fills_by_position_and_keeps_old_rows_on_overflow(spark, la
     with pytest.raises(ValueError):
         lake.insert_overwrite_typed(too_big, "gold", "trends", GOLD_TRENDS_SCHEMA)
     assert [r.signal_count for r in lake.read("gold", "trends").collect()] == [3]
+
+
+def test_decision_log_only_grows(spark, sf0001, lake):
+    from trendlake.plans import layers
+
+    batch = spark.read.parquet(f"{sf0001}/decisions.parquet")
+    first = layers.append_decisions(lake, batch, layers.DEFAULT_AS_OF).count()
+    second = layers.append_decisions(lake, batch.limit(5), layers.DEFAULT_AS_OF).count()
+    assert first == batch.count() and second == first + 5
+    clean = lake.read("gold", "decisions")
+    bad = clean.filter(F.col("comment").rlike("[\\r\\n\\x00]") | (F.length("comment") > 2000)).count()
+    assert bad == 0

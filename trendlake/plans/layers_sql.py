@@ -370,3 +370,11 @@ DECLARED.update(
         "refresh_invariant_checks": REFRESH_INVARIANT_CHECKS,
     }
 )
+
+EXPECTATION_FAILURE_COUNTS = """
+SELECT 'has_season' AS rule, count(*) FILTER (WHERE season IS NULL)::BIGINT AS failed_rows FROM trend_signals_raw
+UNION ALL
+SELECT 'has_colour', count(*) FILTER (WHERE colour IS NULL)::BIGINT FROM trend_signals_raw
+"""
+
+DECLARED["expectation_failure_counts"] = EXPECTATION_FAILURE_COUNTS
