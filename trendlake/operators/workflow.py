@@ -140,9 +140,9 @@ def approval_stage_timeline(decisions: DataFrame, bucket_unit: str = "hour") ->
     )
 
 
-def replay_stage(decision_types: list[str | None]) -> int:
+def replay_stage(decision_types: list[str | None], start: int = 0) -> int:
     """Plain fold of an ordered list of decision types; the definition the replay follows."""
-    stage = 0
+    stage = start
     for kind in decision_types:
         if stage == FINAL_STAGE:
             break

@@ -6,7 +6,7 @@ the new decisions, skipping ids already applied, and replays the collection in
 order, a retried append is applied once, and an exported collection stays exported unless a
 late decision dated before its export changes the replay. The state is checkpointed, so a
 restarted query resumes without re-applying anything. State grows with the number of
-decisions of a collection, not with the log.
+decisions of a collection, not with the log; a lateness horizon bounds it further.
 """
 
 from __future__ import annotations
@@ -44,21 +44,40 @@ STATE_SCHEMA = T.StructType([T.StructField("decisions", T.StringType())])
 STAGE_NAMES = dict(STAGES)
 
 
-def _update_stage(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    history = json.loads(state.get[0]) if state.exists else []
-    applied = {d[1] for d in history}
-    for b in batches:
-        for ts, did, kind in zip(b["_t"], b["decision_id"], b["decision_type"]):
-            if did not in applied:
-                applied.add(did)
-                history.append([int(ts), did, None if pd.isna(kind) else kind])
-    history.sort(key=lambda d: (d[0], d[1]))
-    stage = replay_stage([d[2] for d in history])
-    state.update((json.dumps(history),))
-    yield pd.DataFrame({"collection_id": [key[0]], "stage": [stage], "stage_name": [STAGE_NAMES[stage]]})
+def stage_updater(lateness_micros: int | None = None):
+    """The per-collection state function.
 
+    State is ``{"base": stage, "cut": time, "tail": [[time, id, type], ...]}``. Without a
+    lateness horizon every decision stays in the tail and the replay is exact. With one,
+    decisions older than the newest decision time minus the horizon are folded into the base
+    stage and dropped, so state holds only the horizon's decisions; a decision (or a retried
+    copy) arriving after its place was folded is applied after the base, not in time order.
+    """
 
-def stage_updates(decisions: DataFrame) -> DataFrame:
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        st = json.loads(state.get[0]) if state.exists else {"base": 0, "cut": None, "tail": []}
+        applied = {d[1] for d in st["tail"]}
+        for b in batches:
+            for ts, did, kind in zip(b["_t"], b["decision_id"], b["decision_type"]):
+                if did not in applied:
+                    applied.add(did)
+                    st["tail"].append([int(ts), did, None if pd.isna(kind) else kind])
+        st["tail"].sort(key=lambda d: (d[0], d[1]))
+        if lateness_micros is not None and st["tail"]:
+            cut = max(d[0] for d in st["tail"]) - lateness_micros
+            old = [d for d in st["tail"] if d[0] < cut]
+            if old:
+                st["base"] = replay_stage([d[2] for d in old], st["base"])
+                st["tail"] = [d for d in st["tail"] if d[0] >= cut]
+                st["cut"] = cut
+        stage = replay_stage([d[2] for d in st["tail"]], st["base"])
+        state.update((json.dumps(st),))
+        yield pd.DataFrame({"collection_id": [key[0]], "stage": [stage], "stage_name": [STAGE_NAMES[stage]]})
+
+    return update
+
+
+def stage_updates(decisions: DataFrame, lateness_micros: int | None = None) -> DataFrame:
     """Streaming frame of (collection_id, stage, stage_name) updates."""
     prepared = decisions.select(
         "collection_id",
@@ -67,7 +86,7 @@ def stage_updates(decisions: DataFrame) -> DataFrame:
         F.unix_micros(F.col("decided_at").cast("timestamp")).alias("_t"),
     )
     return prepared.groupBy("collection_id").applyInPandasWithState(
-        _update_stage, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        stage_updater(lateness_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -77,6 +96,7 @@ def run_approval_stream(
     checkpoint_dir: str,
     output_dir: str,
     max_files_per_trigger: int = 1,
+    lateness_micros: int | None = None,
 ) -> None:
     """Process every decision file available in ``source_dir``, then stop; resumable."""
     stream = (
@@ -85,7 +105,7 @@ def run_approval_stream(
         .parquet(source_dir)
     )
     query = (
-        stage_updates(stream)
+        stage_updates(stream, lateness_micros)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(append_updates(output_dir))
