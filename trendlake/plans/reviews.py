@@ -64,7 +64,7 @@ def task_log_digest(spark: SparkSession, root: str, lake: Lake | None = None) ->
     lake = _lake(spark, lake, "task_log_digest")
     answers = lake.overwrite(task_final_answer(spark, root), "tasks", "final_answers")
     rendered = lake.overwrite(artifact_render_batch(spark, root), "tasks", "rendered_artifacts")
-    return events.task_log_digest(answers, rendered)
+    return events.task_log_digest(answers, rendered, read_table(spark, root, "artifacts"))
 
 
 # ---------------------------------------------------------------- requests

@@ -263,7 +263,9 @@ u AS (
   SELECT context_id, 1 AS t, CASE WHEN final_text <> '' AND final_text <> '{NO_TEXT_MESSAGE}' THEN 1 ELSE 0 END AS a,
     0 AS m, 0 AS x, 0 AS b FROM a
   UNION ALL
-  SELECT context_id, 0, 0, (kind = 'markdown')::INT, (kind = 'text')::INT, (kind = 'binary')::INT FROM r)
+  SELECT context_id, 0, 0, (kind = 'markdown')::INT, (kind = 'text')::INT, (kind = 'binary')::INT FROM r
+  UNION ALL
+  SELECT context_id, 0, 0, 0, 0, 0 FROM artifacts)
 SELECT context_id, sum(t)::BIGINT AS tasks, sum(a)::BIGINT AS answered, sum(m)::BIGINT AS markdown_files,
   sum(x)::BIGINT AS text_files, sum(b)::BIGINT AS binary_files
 FROM u GROUP BY context_id
