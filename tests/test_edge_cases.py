@@ -261,3 +261,17 @@ def test_artifacts(spark):
     assert ("c1", "a.md") not in {(r.context_id, r.filename) for r in events.new_artifacts(df, seen).collect()}
     rendered = {r.filename: (r.kind, r.size_bytes, r.text_content) for r in events.artifact_render_batch(df).collect()}
     assert rendered["a.md"] == ("markdown", 4, "# hi")
+
+
+def test_valid_and_rejected_partition_the_candidates(spark, sf001):
+    for spec in silver.FEEDS:
+        raw = spark.read.parquet(f"{sf001}/{spec.raw}.parquet")
+        cand = silver.candidates(spec, raw).count()
+        kept = silver.clean(spec, raw).count()
+        bad = silver.rejected(spec, raw)
+        assert kept + bad.count() == cand
+        assert bad.filter(F.size("failed_rules") == 0).count() == 0
+    raw = spark.read.parquet(f"{sf001}/trend_signals_raw.parquet")
+    keys_ok = silver.silver_trend_signals(raw).select("signal_id")
+    keys_bad = silver.rejected(silver.TREND_SIGNALS, raw).select("signal_id")
+    assert keys_ok.intersect(keys_bad).count() == 0

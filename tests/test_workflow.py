@@ -80,3 +80,10 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     a = sorted(map(tuple, workflow.approval_stage(d).collect()))
     b = sorted(map(tuple, workflow.approval_stage(shuffled).collect()))
     assert a == b
+
+
+def test_stage_entries(spark):
+    d = log(spark, {"A": [(0, "approve"), (1, "approve"), (2, "escalate"), (3, "approve"), (4, "modify")]})
+    got = {r.stage: (r.times_entered, r.first_entered_at == r.last_entered_at)
+           for r in workflow.approval_stage_entries(workflow.approval_stage_timeline(d)).collect()}
+    assert got == {0: (2, False), 1: (2, False), 2: (1, True)}

@@ -140,6 +140,28 @@ def approval_stage_timeline(decisions: DataFrame, bucket_unit: str = "hour") ->
     )
 
 
+def approval_stage_entries(timeline: DataFrame) -> DataFrame:
+    """Per collection and stage: how often the replay entered it, and when first and last.
+
+    An entry is a decision after which the stage differs from the stage before it. The
+    collection's starting stage counts as entered at its first decision.
+    """
+    first = timeline.groupBy(KEY).agg(F.min(F.struct("decided_at", "decision_id")).alias("_first"))
+    starts = first.select(KEY, F.lit(0).alias("stage"), F.col("_first")["decided_at"].alias("entered_at"))
+    moves = timeline.filter(F.col("stage_after") != F.col("stage_before")).select(
+        KEY, F.col("stage_after").alias("stage"), F.col("decided_at").alias("entered_at")
+    )
+    entries = starts.unionByName(moves).groupBy(KEY, "stage").agg(
+        F.count(F.lit(1)).alias("times_entered"),
+        F.min("entered_at").alias("first_entered_at"),
+        F.max("entered_at").alias("last_entered_at"),
+    )
+    return entries.select(
+        KEY, F.col("stage").cast("int").alias("stage"), stage_name(F.col("stage")).alias("stage_name"),
+        "times_entered", "first_entered_at", "last_entered_at",
+    )
+
+
 def replay_stage(decision_types: list[str | None], start: int = 0) -> int:
     """Plain fold of an ordered list of decision types; the definition the replay follows."""
     stage = start

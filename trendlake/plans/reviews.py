@@ -24,6 +24,10 @@ def approval_stage_timeline(spark: SparkSession, root: str) -> DataFrame:
     return workflow.approval_stage_timeline(read_table(spark, root, "decisions"))
 
 
+def approval_stage_entries(spark: SparkSession, root: str) -> DataFrame:
+    return workflow.approval_stage_entries(approval_stage_timeline(spark, root))
+
+
 def approval_stage_summary(spark: SparkSession, root: str) -> DataFrame:
     return workflow.approval_stage_summary(approval_stage(spark, root))
 

@@ -175,6 +175,17 @@ SELECT collection_id, arg_max(stage_after, rn)::INTEGER AS stage,
 FROM f GROUP BY collection_id
 """
 
+APPROVAL_STAGE_ENTRIES = _FOLD + f"""
+, e AS (
+  SELECT collection_id, 0 AS stage, min(decided_at) AS entered_at FROM f GROUP BY collection_id
+  UNION ALL
+  SELECT collection_id, stage_after, decided_at FROM f WHERE stage_after <> stage_before)
+SELECT collection_id, stage::INTEGER AS stage, {_STAGE_NAME.format(s='stage')} AS stage_name,
+  count(*)::BIGINT AS times_entered, timezone('UTC', min(entered_at)) AS first_entered_at,
+  timezone('UTC', max(entered_at)) AS last_entered_at
+FROM e GROUP BY collection_id, stage
+"""
+
 APPROVAL_STAGE_SUMMARY = f"""
 WITH s AS ({APPROVAL_STAGE})
 SELECT g.stage::INTEGER AS stage, {_STAGE_NAME.format(s='g.stage')} AS stage_name,
@@ -286,6 +297,7 @@ DECLARED = {
     "approval_stage": APPROVAL_STAGE,
     "approval_stage_timeline": APPROVAL_STAGE_TIMELINE,
     "approval_stage_summary": APPROVAL_STAGE_SUMMARY,
+    "approval_stage_entries": APPROVAL_STAGE_ENTRIES,
     "event_progress": EVENT_PROGRESS,
     "event_llm_text": EVENT_LLM_TEXT,
     "task_final_answer": TASK_FINAL_ANSWER,
