@@ -275,3 +275,11 @@ def test_valid_and_rejected_partition_the_candidates(spark, sf001):
     keys_ok = silver.silver_trend_signals(raw).select("signal_id")
     keys_bad = silver.rejected(silver.TREND_SIGNALS, raw).select("signal_id")
     assert keys_ok.intersect(keys_bad).count() == 0
+
+
+def test_python_float_text(spark):
+    values = [4200.0, 78.52, 0.5, 1e7, 12345678.9, 3e9, 1e16, 1.5e16, 0.0001, 0.00015, 1e-05, -2.5, None,
+              float("inf"), float("nan"), 0.0, 123456789012345.0]
+    got = one_col(spark, values, text.python_float_text, "double")
+    assert got == [repr(v) if v is not None and v == v and v != float("inf") else
+                   ("None" if v is None else ("inf" if v == float("inf") else "nan")) for v in values]

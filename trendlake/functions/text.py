@@ -88,18 +88,38 @@ def vector_norm(counts: str | Column) -> Column:
 
 
 def python_float_text(x: str | Column) -> Column:
-    """Render a double the way a scripting language prints floats in fact blocks.
+    """Render a double as a scripting language's shortest float text (4200.0, 78.52, 1e+16, inf).
 
-    Whole values keep one decimal (4200.0), infinity prints as inf, and other values print
-    with up to 17 significant digits and trailing zeros removed.
+    Spark's own text is the JVM's (``1.0E7``, ``Infinity``); its digits are rearranged into
+    fixed notation for decimal exponents -4..15 and into ``d.ddde+XX`` outside that range.
     """
     x = _col(x)
-    plain = F.regexp_replace(F.format_string("%.17g", x), r"\.?0+$", "")
+    s = x.cast("string")
+    sign = F.regexp_extract(s, r"^(-?)", 1)
+    lead = F.regexp_extract(s, r"^-?([0-9])\.", 1)
+    rest = F.regexp_replace(F.regexp_extract(s, r"\.([0-9]+)E", 1), "0+$", "")
+    digits = F.concat(lead, rest)
+    n = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
+    width = n + 1
+    fixed_pos = F.concat(
+        sign,
+        F.substr(F.rpad(digits, width, F.lit("0")), F.lit(1), width),
+        F.lit("."),
+        F.coalesce(F.nullif(F.substr(digits, width + 1, F.lit(1000)), F.lit("")), F.lit("0")),
+    )
+    fixed_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -n - 1), F.regexp_replace(digits, "0+$", ""))
+    sci = F.concat(
+        sign, lead, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")),
+        F.lit("e"), F.when(n < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(n).cast("string"), 2, "0"),
+    )
+    java_sci = s.contains("E")
     return (
         F.when(x.isNull(), F.lit("None"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when((x == F.floor(x)) & (F.abs(x) < 1e16), F.concat(F.format_string("%.0f", x), F.lit(".0")))
-        .otherwise(plain)
+        .when(~java_sci, s)
+        .when((n >= 0) & (n < 16), fixed_pos)
+        .when((n < 0) & (n >= -4), fixed_neg)
+        .otherwise(sci)
     )
