@@ -50,3 +50,21 @@ def test_review_flow_passes_answers_on(spark, sf001, lake):
     assert out and all(r.story_answer is not None for r in out)
     steps = lake.read("agents", "review_story_answer").select("concept").distinct().count()
     assert steps == len(out)
+
+
+def test_trend_proposals_follow_brief_checks(spark, sf001, lake):
+    out = agents.trend_proposal_batch(spark, sf001, lake=lake)
+    trend = spark.read.parquet(f"{sf001}/agent_requests.parquet").filter("agent = 'trend'").count()
+    assert out.count() == trend
+    assert out.filter("brief_status = 'missing' AND answer IS NOT NULL").count() == 0
+    assert out.filter("brief_status <> 'missing' AND answer IS NULL").count() == 0
+    assert out.filter("brief_status <> 'missing' AND NOT prompt LIKE '%Relevant trend signals:%'").count() == 0
+
+
+def test_buyer_commentary_carries_the_risk_facts(spark, sf001, lake):
+    out = agents.buyer_commentary_batch(spark, sf001, lake=lake)
+    buyers = spark.read.parquet(f"{sf001}/agent_requests.parquet").filter("agent = 'buyer'").count()
+    assert out.count() == buyers
+    with_band = out.filter(F.col("risk_band").isNotNull())
+    assert with_band.filter(~F.col("prompt").contains("Risk band: ")).count() == 0
+    assert out.filter(F.col("risk_band").isNull() & ~F.col("prompt").contains("could not be calculated")).count() == 0
