@@ -399,24 +399,30 @@ def refresh_gold(
     The log is created empty when absent and never rewritten. ``decisions_path`` points at an
     existing log kept outside the lake.
     """
-    trends = lake.overwrite(gold.gold_trends(silver_source("trend_signals")), "gold", "trends")
-    docs = lake.overwrite(gold.gold_trend_documents(trends, as_of), "gold", "trend_documents")
-    climate = lake.overwrite(
-        gold.gold_climate_profile(silver_source("climate"), as_of), "gold", "climate_profile"
-    )
-    sentiment = lake.overwrite(
-        gold.gold_social_sentiment(silver_source("social_listening"), as_of),
-        "gold",
-        "social_sentiment",
-    )
-    log = decision_log(lake, decisions_path)
-    rows = [
-        ("trends", trends.count()),
-        ("trend_documents", docs.count()),
-        ("climate_profile", climate.count()),
-        ("social_sentiment", sentiment.count()),
-        ("decisions", log.count()),
-    ]
+    def trends_and_documents() -> list[tuple]:
+        trends = lake.overwrite(gold.gold_trends(silver_source("trend_signals")), "gold", "trends")
+        docs = lake.overwrite(gold.gold_trend_documents(trends, as_of), "gold", "trend_documents")
+        return [("trends", trends.count()), ("trend_documents", docs.count())]
+
+    def climate() -> list[tuple]:
+        out = lake.overwrite(
+            gold.gold_climate_profile(silver_source("climate"), as_of), "gold", "climate_profile"
+        )
+        return [("climate_profile", out.count())]
+
+    def sentiment() -> list[tuple]:
+        out = lake.overwrite(
+            gold.gold_social_sentiment(silver_source("social_listening"), as_of),
+            "gold",
+            "social_sentiment",
+        )
+        return [("social_sentiment", out.count())]
+
+    def decisions() -> list[tuple]:
+        return [("decisions", decision_log(lake, decisions_path).count())]
+
+    parts = _each([trends_and_documents, climate, sentiment, decisions], lambda step: step())
+    rows = [row for part in parts for row in part]
     return _counts(rows, "table_name string, row_count bigint", lake.spark)
 
 
@@ -501,12 +507,13 @@ def refresh_invariant_checks(
     second = {(r["layer"], r["table_name"]): r["row_count"]
               for r in refresh_layers(lake, source, run_id, as_of, decisions_path).collect()}
 
-    run_ids_ok = all(
-        lake.read("bronze", name)
-        .agg(F.count_if(~F.coalesce(F.col("ingestion_run_id").rlike(UUID_TEXT), F.lit(False))))
-        .first()[0] == 0
-        for name in RAW_FEEDS
-    )
+    def run_ids_are_uuids(name: str) -> bool:
+        bad = lake.read("bronze", name).agg(
+            F.count_if(~F.coalesce(F.col("ingestion_run_id").rlike(UUID_TEXT), F.lit(False)))
+        )
+        return bad.first()[0] == 0
+
+    run_ids_ok = all(_each(RAW_FEEDS, run_ids_are_uuids))
     climate_in = lake.read("silver", "climate")
     climate_out = lake.read("gold", "climate_profile")
     climate_grain = (
