@@ -126,7 +126,7 @@ SOCIAL_LISTENING = FeedCleaning(
 FEEDS = (TREND_SIGNALS, INVENTORY, SALES_HISTORY, CLIMATE, SOCIAL_LISTENING)
 FEEDS_BY_TABLE = {f.table: f for f in FEEDS}
 
-_TYPED = "_typed_"
+TYPED_PREFIX = "_typed_"
 
 
 def candidates(spec: FeedCleaning, raw: DataFrame) -> DataFrame:
@@ -136,31 +136,31 @@ def candidates(spec: FeedCleaning, raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, spec.keys, spec.tie_break())
 
 
-def _with_typed(spec: FeedCleaning, rows: DataFrame) -> DataFrame:
+def with_typed(spec: FeedCleaning, rows: DataFrame) -> DataFrame:
     typed = spec.typed()
-    return rows.select("*", *[expr.alias(_TYPED + name) for name, expr in typed.items()])
+    return rows.select("*", *[expr.alias(TYPED_PREFIX + name) for name, expr in typed.items()])
 
 
 def clean(spec: FeedCleaning, raw: DataFrame) -> DataFrame:
     """The silver rows of one feed."""
-    typed = _with_typed(spec, candidates(spec, raw))
+    typed = with_typed(spec, candidates(spec, raw))
     names = list(spec.typed())
-    return typed.filter(passes(spec.expectations(_TYPED))).select(
-        *[F.col(_TYPED + n).alias(n) for n in names]
+    return typed.filter(passes(spec.expectations(TYPED_PREFIX))).select(
+        *[F.col(TYPED_PREFIX + n).alias(n) for n in names]
     )
 
 
 def rejected(spec: FeedCleaning, raw: DataFrame) -> DataFrame:
     """Candidate rows failing a rule: raw columns unchanged, plus ``failed_rules``."""
-    typed = _with_typed(spec, candidates(spec, raw))
-    exp = spec.expectations(_TYPED)
+    typed = with_typed(spec, candidates(spec, raw))
+    exp = spec.expectations(TYPED_PREFIX)
     return typed.filter(~passes(exp)).select(*raw.columns, failed_rules(exp).alias("failed_rules"))
 
 
 def rule_failures(spec: FeedCleaning, raw: DataFrame) -> DataFrame:
     """(table_name, rule, failed_rows) for every rule of the feed, in one pass."""
-    typed = _with_typed(spec, candidates(spec, raw))
-    exp = spec.expectations(_TYPED)
+    typed = with_typed(spec, candidates(spec, raw))
+    exp = spec.expectations(TYPED_PREFIX)
     agg = typed.agg(*[F.count_if(~F.coalesce(p, F.lit(False))).alias(n) for n, p in exp])
     return agg.select(
         F.inline(

@@ -314,14 +314,14 @@ def refresh_silver(lake: Lake, source: Source) -> DataFrame:
     """
     def clean_feed(spec: silver.FeedCleaning) -> tuple:
         raw = source(spec.raw)
-        cand = silver._with_typed(spec, silver.candidates(spec, raw)).persist(
+        cand = silver.with_typed(spec, silver.candidates(spec, raw)).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            exp = spec.expectations(silver._TYPED)
+            exp = spec.expectations(silver.TYPED_PREFIX)
             names = list(spec.typed())
             valid = cand.filter(silver.passes(exp)).select(
-                *[F.col(silver._TYPED + n).alias(n) for n in names]
+                *[F.col(silver.TYPED_PREFIX + n).alias(n) for n in names]
             )
             bad = cand.filter(~silver.passes(exp)).select(
                 *raw.columns, silver.failed_rules(exp).alias("failed_rules")
