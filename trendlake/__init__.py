@@ -1,0 +1 @@
+"""PySpark jobs for fashion collection planning: layered tables, rules, retrieval, demand, workflow."""

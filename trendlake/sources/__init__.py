@@ -1,0 +1 @@
+"""Reading stored tables and the layered Parquet lake."""
