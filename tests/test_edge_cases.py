@@ -47,6 +47,7 @@ def test_unicode_strip(spark):
 
 
 def test_sanitize_comment(spark):
+    # Comments with control characters and emoji, made up for the test.
     long = "é" * 1999 + "😀" + "z" * 10
     got = one_col(spark, ["a\r\n\x00b", "it's\tfine", "", None, long], text.sanitize_comment)
     assert got[:4] == ["a  b", "it's\tfine", "", None]
@@ -148,6 +149,7 @@ def ts(day):
 
 
 def test_newest_invalid_row_removes_the_key(spark):
+    # Made-up trend signals: an older valid row, a newer row without colour, a repeated row.
     raw = spark.createDataFrame([
         ("TR-1", "s", "Resort", "Neon", None, "2026-01-01T00:00:00", None, "r1", ts(1)),
         ("TR-1", "s", "Resort", None, None, "2026-01-02T00:00:00", None, "r2", ts(2)),
@@ -184,6 +186,7 @@ def test_json_payload_fields(spark):
     assert got == {"p1": ("en", "#a"), "p2": ("es", None), "p3": (None, None), "p4": (None, None), "p5": (None, "#ootd ")}
 
 
+# Task events below are made up for the test; some are deliberately truncated JSON.
 def _event(parts, ctx="ctx-1"):
     import json
 
@@ -238,6 +241,7 @@ def test_final_answer(spark):
 
 
 def test_artifacts(spark):
+    # Made-up artifacts; b.txt holds deliberately invalid UTF-8.
     rows = [
         ("c1", 1, "a.md", "text/plain", b"# hi"),
         ("c1", 2, "a.md", "application/pdf", b"%PDF"),

@@ -15,6 +15,7 @@ BASE = datetime(2026, 1, 5, tzinfo=timezone.utc)
 
 
 def log(spark, collections):
+    """A decision log made up for the test from (minutes, decision type) steps per collection."""
     rows = []
     n = 0
     for cid, steps in collections.items():
