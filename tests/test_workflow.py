@@ -88,3 +88,24 @@ def test_stage_entries(spark):
     got = {r.stage: (r.times_entered, r.first_entered_at == r.last_entered_at)
            for r in workflow.approval_stage_entries(workflow.approval_stage_timeline(d)).collect()}
     assert got == {0: (2, False), 1: (2, False), 2: (1, True)}
+
+
+def test_hot_collection_is_spread_and_exact(spark):
+    rng = random.Random(3)
+    kinds_pool = ["approve", "modify", "escalate", "approve", None]
+    collections = {"HOT": [(rng.randint(0, 6000), rng.choice(kinds_pool)) for _ in range(1500)]}
+    for c in range(30):
+        collections[f"C{c}"] = [(rng.randint(0, 6000), rng.choice(kinds_pool)) for _ in range(100)]
+    d = log(spark, collections)
+    expected = {}
+    n = 0
+    for cid, steps in collections.items():
+        with_ids = []
+        for minutes, kind in steps:
+            n += 1
+            with_ids.append((minutes, kind, f"DEC-{n:06d}"))
+        expected[cid] = fold(with_ids)
+    got = {r.collection_id: r.stage for r in workflow.approval_stage(d).collect()}
+    assert got == expected
+    groups = workflow.distinct_decisions(d).filter("collection_id = 'HOT'").select("_bucket").distinct().count()
+    assert groups >= 90
