@@ -23,7 +23,7 @@ from trendlake.functions.text import sanitize_comment as sanitize_comment_col
 from trendlake.operators import gold, silver
 from trendlake.operators.quality import expect_or_drop as expect_rows
 from trendlake.operators.quality import expectation_failures
-from trendlake.sources.lake import RAW_FEEDS, STORED_TABLES, Lake, new_workspace, read_table
+from trendlake.sources.lake import RAW_FEEDS, STORED_TABLES, Lake, new_workspace, path_exists, read_table
 
 DEFAULT_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
@@ -429,7 +429,7 @@ def refresh_gold(
 
 def decision_log(lake: Lake, decisions_path: str | None = None) -> DataFrame:
     """The decision log: the table at ``decisions_path`` if given, else the lake's own."""
-    if decisions_path is not None:
+    if decisions_path is not None and path_exists(lake.spark, decisions_path):
         try:
             return lake.spark.read.parquet(decisions_path)
         except AnalysisException:

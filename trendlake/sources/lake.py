@@ -79,8 +79,11 @@ class Lake:
         return f"{self.path(layer, name)}/_log"
 
     def _versions(self, layer: str, name: str) -> DataFrame | None:
+        path = self._log(layer, name)
+        if not path_exists(self.spark, path):
+            return None
         try:
-            return self.spark.read.parquet(self._log(layer, name))
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
@@ -97,6 +100,8 @@ class Lake:
         return self.spark.read.parquet(current or self.path(layer, name))
 
     def schema(self, layer: str, name: str) -> T.StructType | None:
+        if self.current_path(layer, name) is None and not path_exists(self.spark, self.path(layer, name)):
+            return None
         try:
             return self.read(layer, name).schema
         except AnalysisException:
@@ -213,6 +218,16 @@ def _check_narrowing(df: DataFrame, schema: T.StructType) -> None:
         raise ValueError(f"values out of range for the declared integer type in: {bad}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system rather than by a failing read."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return True
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def _input_files(df: DataFrame) -> list[str]:
     try:
         return list(df.inputFiles())
