@@ -287,3 +287,16 @@ def test_python_float_text(spark):
     got = one_col(spark, values, text.python_float_text, "double")
     assert got == [repr(v) if v is not None and v == v and v != float("inf") else
                    ("None" if v is None else ("inf" if v == float("inf") else "nan")) for v in values]
+
+
+def test_cleaning_does_not_depend_on_partitioning(spark, sf001):
+    import random
+
+    for spec in (silver.TREND_SIGNALS, silver.INVENTORY):
+        raw = spark.read.parquet(f"{sf001}/{spec.raw}.parquet")
+        rows = raw.collect()
+        random.Random(11).shuffle(rows)
+        shuffled = spark.createDataFrame(rows, raw.schema).repartition(5)
+        a = sorted(map(repr, silver.clean(spec, raw).collect()))
+        b = sorted(map(repr, silver.clean(spec, shuffled).collect()))
+        assert a == b
