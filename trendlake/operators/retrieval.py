@@ -82,6 +82,20 @@ class TermIndex:
     def __len__(self) -> int:
         return len(self.ids)
 
+    def state(self) -> dict:
+        """The index as plain containers and arrays.
+
+        Broadcast values are pickled with the standard pickler, which refers to classes by
+        module name; shipping only built-in types keeps executors free of this package.
+        """
+        return dict(self.__dict__)
+
+    @classmethod
+    def from_state(cls, state: dict) -> TermIndex:
+        index = cls.__new__(cls)
+        index.__dict__.update(state)
+        return index
+
     def top_k_batch(self, terms_list, norms, k: int) -> list[list[tuple[int, int, float]]]:
         """top_k for a batch of queries, scored as one matrix product when the index is small."""
         if self.dense is None or len(self.ids) == 0:
@@ -156,7 +170,7 @@ def top_k_exact(
 ) -> DataFrame:
     """The k best documents per query: score (rounded) descending, then id, then text."""
     spark = queries.sparkSession
-    index = spark.sparkContext.broadcast(_build_index(docs, max_documents, max_postings))
+    index = spark.sparkContext.broadcast(_build_index(docs, max_documents, max_postings).state())
     # Scoring is CPU-bound on small rows; spread the briefs over the shuffle partitions so a
     # single-file brief table is not scored in one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,7 +179,7 @@ def top_k_exact(
     )
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        idx = index.value
+        idx = TermIndex.from_state(index.value)
         for batch in batches:
             out = []
             ranked = idx.top_k_batch(list(batch["terms"]), list(batch["norm"]), k)
