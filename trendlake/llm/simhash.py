@@ -31,7 +31,7 @@ SEED = 42
 TASK_FINGERPRINTS = 20_000
 SPLIT_BITS = 4
 _ROWS_AT_ONCE = 1 << 16
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:

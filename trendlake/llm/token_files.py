@@ -30,7 +30,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 #: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 class WordEncoder:
@@ -40,23 +40,26 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs one task per core; the tokenizer's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._ids: dict[bytes, list[int]] = {}
+        self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each whole text, then the end id; null is an empty text."""
-        split = [(t or "").encode().split() for t in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
+        split = [(t or "").encode().split() for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self._ids))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            found = self._tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)
-            self._ids.update(zip(some, (e.ids for e in found), strict=True))
+        for at in range(0, len(new), 2000):
+            some = new[at : at + 2000]
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self._ids.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(some, found, strict=True))
+        end = np.array([end_id], np.int32).tobytes()
         known = self._ids.__getitem__
-        return [np.fromiter(chain(chain.from_iterable(map(known, w)), (end_id,)), np.int32) for w in split]
+        return [np.frombuffer(b"".join(map(known, w)) + end, np.int32) for w in split]
 
 
 def write_token_files(
@@ -85,8 +88,8 @@ def write_token_files(
         encoder = WordEncoder(tokenizer_file)
         start = 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at : at + 1000]
+            for at in range(0, len(batch), 500):
+                some = batch.iloc[at : at + 500]
                 ids = encoder.encode(some["text"].tolist(), end_id)
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = start + np.cumsum(sizes)
