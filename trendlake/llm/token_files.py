@@ -37,18 +37,21 @@ class WordEncoder:
     """Encodes texts with a tokenizer that treats white space only as a word boundary.
 
     A word's ids then do not depend on its neighbours, so each distinct word is encoded once.
-    ``before`` is put in front of each word, for tokenizers that mark a word's start by a space.
     """
 
-    def __init__(self, tokenizer_file: str, before: str = ""):
+    def __init__(self, tokenizer_file: str):
         # Spark runs one task per core; the tokenizer's own threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._before = before
         self._ids: dict[bytes, bytes] = {}
 
+    def _encode_new(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids as 4-byte numbers."""
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, np.int32).tobytes() for e in found]
+
     def encode(self, texts: Sequence[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each whole text, then the end id; null is an empty text."""
         return self.encode_words([(t or "").encode().split() for t in texts], end_id)
@@ -60,8 +63,7 @@ class WordEncoder:
         new = list(set(chain.from_iterable(split)).difference(self._ids))
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
-            found = self._tokenizer.encode_batch_fast([self._before + w.decode() for w in some], add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(some, found, strict=True))
+            self._ids.update(zip(some, self._encode_new(some), strict=True))
         end = np.array([end_id], np.int32).tobytes()
         known = self._ids.__getitem__
         return [np.frombuffer(b"".join(map(known, w)) + end, np.int32) for w in split]
