@@ -11,19 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer text: optional sign, ASCII digits, optional surrounding spaces.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+# Integer text: optional sign, ASCII digits, optional surrounding spaces. Patterns end in \z, as
+# $ would also allow a final line break.
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Double text: decimal or exponent notation with optional sign and spaces, or NaN.
-DOUBLE_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-NAN_TEXT = r"^ *[+-]?(?i:nan) *$"
+DOUBLE_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+NAN_TEXT = r"^ *[+-]?(?i:nan) *\z"
 # Calendar date text: yyyy-mm-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date-time text: T or space separator, optional seconds and fraction, optional offset.
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
-OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,13 +62,17 @@ def to_utc_timestamp_strict(c: str | Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(with_zone))
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_valid_json(c: str | Column) -> Column:
-    """True when the text parses as JSON.
+    """True when the whole text is one JSON value; NULL text is not valid.
 
-    The variant parser is strict but refuses repeated object keys, which ordinary JSON
-    readers accept; the path reader covers that case.
+    Repeated object keys are fine, as for ordinary JSON readers. The text is read as the first
+    element of an array that ends in a hash of the text, so that anything after the value
+    breaks the array.
     """
     c = _col(c)
-    return c.isNotNull() & (
-        F.try_parse_json(c).isNotNull() | F.get_json_object(c, "$").isNotNull()
-    )
+    end = F.xxhash64(c).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == end), F.lit(False))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.parse import (
+    is_valid_json,
     to_date_strict,
     to_double_strict,
     to_int_strict,
@@ -40,11 +41,11 @@ class FeedCleaning:
 
 
 def _json_language() -> Column:
-    return F.get_json_object("payload", "$.language")
+    return F.when(is_valid_json("payload"), F.get_json_object("payload", "$.language"))
 
 
 def _json_first_hashtag() -> Column:
-    return F.get_json_object("payload", "$.hashtags[0]")
+    return F.when(is_valid_json("payload"), F.get_json_object("payload", "$.hashtags[0]"))
 
 
 TREND_SIGNALS = FeedCleaning(

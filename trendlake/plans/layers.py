@@ -397,8 +397,8 @@ def refresh_gold(
 ) -> DataFrame:
     """Write the four curated snapshots and make sure the decision log exists.
 
-    The log is created empty when absent and never rewritten. ``decisions_path`` points at an
-    existing log kept outside the lake.
+    The log is created empty when absent and never rewritten. ``decisions_path`` holds
+    landed decisions that a new log starts with.
     """
     def trends_and_documents() -> list[tuple]:
         trends = lake.overwrite(gold.gold_trends(silver_source("trend_signals")), "gold", "trends")
@@ -428,12 +428,12 @@ def refresh_gold(
 
 
 def decision_log(lake: Lake, decisions_path: str | None = None) -> DataFrame:
-    """The decision log: the table at ``decisions_path`` if given, else the lake's own."""
-    if decisions_path is not None and path_exists(lake.spark, decisions_path):
-        try:
-            return lake.spark.read.parquet(decisions_path)
-        except AnalysisException:
-            pass
+    """The lake's decision log, which ``append_decisions`` adds to.
+
+    A lake without a log starts with the rows landed at ``decisions_path``, if there are any.
+    """
+    if not lake.exists("gold", "decisions") and decisions_path is not None and path_exists(lake.spark, decisions_path):
+        return lake.append(lake.spark.read.parquet(decisions_path), "gold", "decisions")
     return lake.create_if_absent("gold", "decisions", gold.DECISIONS_SCHEMA)
 
 
