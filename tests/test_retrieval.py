@@ -61,8 +61,58 @@ def test_incremental_sync_equals_full_rebuild(spark, sf001, lake):
     changes = retrieval.sync_document_index(lake, previous, current)
     counts = {r.change: r["count"] for r in changes.groupBy("change").count().collect()}
     assert counts.get("update", 0) + counts.get("insert", 0) > 0
-    synced = lake.read("index", "v2")
+    synced = lake.read("index", "documents")
     rebuilt = ops.build_index(current)
     cols = ["document_id", "document_text", "text_hash", "embedding"]
     assert sorted(map(tuple, synced.select(cols).collect())) == sorted(map(tuple, rebuilt.select(cols).collect()))
     assert synced.count() == synced.select("document_id").distinct().count()
+
+
+def test_ranking_equals_brute_force_with_common_rare_and_repeated_documents(spark):
+    """Made-up documents: two words in all, some in few, equal texts, equal ids and no words."""
+    import math
+    import random
+    from collections import Counter
+
+    rng = random.Random(5)
+    common, rare = ["trend", "season"], [f"w{i}" for i in range(300)]
+    mid = ["red", "blue", "wide", "slim"]
+    docs = [("d%03d" % (i // 2 if i % 9 == 0 else i),
+             " ".join(common + rng.choices(mid, k=2) + rng.choices(rare, k=rng.choice([0, 0, 1, 3]))))
+            for i in range(400)]
+    docs += [docs[0], docs[0], ("a", ""), ("b", "--"), ("c", None)]
+    briefs = [(f"q{i}", " ".join(rng.choices(common + mid, k=2) + rng.choices(rare + ["other"], k=2))) for i in range(40)]
+    briefs += [("none", "nothing shared"), ("blank", ""), ("all", "trend season")]
+    found = ops.top_k_exact(
+        spark.createDataFrame(briefs, "request_id string, brief_clean string"),
+        spark.createDataFrame(docs, "document_id string, document_text string"), k=4,
+    )
+    got = {}
+    for r in found.orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append((r.document_id, r.document_text, round(r.score, 9)))
+
+    def count(text):
+        return Counter(w for w in (text or "").split() if w != "--")
+
+    def norm(c):
+        return math.sqrt(sum(v * v for v in c.values()))
+
+    for q, text in briefs:
+        a = count(text)
+        scored = []
+        for d, t in docs:
+            b = count(t)
+            size = norm(a) * norm(b)
+            scored.append((-round(sum(v * b[w] for w, v in a.items()) / size, 9) if size else 0.0, d, t or ""))
+        want = [(d, t, -s) for s, d, t in sorted(scored)[:4]]
+        assert [(d, t or "", s) for d, t, s in got[q]] == want
+
+
+def test_brief_changes_follow_both_index_states(spark, sf001, lake):
+    rows = retrieval.brief_retrieval_changes(spark, sf001, lake).collect()
+    now = {}
+    for r in retrieval.trend_retrieval_topk(spark, sf001).orderBy("request_id", "rank").collect():
+        now.setdefault(r.request_id, []).append(r.document_id)
+    assert {r.request_id: r.ids_after for r in rows} == now
+    assert all(r.changed == (r.ids_before != r.ids_after) for r in rows)
+    assert any(r.changed for r in rows) and not all(r.changed for r in rows)

@@ -1,49 +1,40 @@
 """Trend document retrieval and the embedding index.
 
 Texts become term-count vectors (words are maximal runs of Unicode letters or digits,
-lower-cased; tokenised in the JVM). The score of a brief against a document is their cosine.
-
-* ``top_k_exact`` ranks every document for every brief. The documents form a dimension
-  table whose size is checked before it is broadcast as an inverted index; each task scores
-  its briefs with numpy and emits only the k best rows per brief.
-* ``top_k_approximate`` is for when both sides are large. Candidate pairs come from a
-  postings join on discriminative terms (terms found in at most ``max_df`` of the
-  documents), so the join never pairs every brief with every document through a common
-  word. Candidates are then scored exactly and ranked.
-* ``embedding_sync`` diffs two document snapshots and embeds only inserted and updated text
-  with a pluggable, Arrow-batched embedder.
+lower-cased). The score of a brief against a document is their cosine.
+
+A brief's ranking depends only on the words it shares with the documents and on its length, so
+briefs are first reduced to distinct profiles. Each profile then gets its candidates in two ways
+that together always hold the true best ``k``:
+
+* words found in few documents are joined with the documents that hold them;
+* documents with equal counts of common words and equal length score the same for every profile
+  that shares no rarer word with them, so profiles are compared with one row per such group, and
+  the first documents of the best groups become candidates.
+
+``embedding_sync`` jobs diff two document snapshots and embed only inserted and updated text.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions.text import term_counts, vector_norm, words
+from trendlake.sources.lake import materialize
 
 DEFAULT_K = 3
 SCORE_DIGITS = 9
-MAX_BROADCAST_DOCUMENTS = 500_000
-MAX_BROADCAST_POSTINGS = 20_000_000
-DENSE_LIMIT = 5_000_000
 EMBEDDING_DIM = 64
-
-RETRIEVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.StringType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("document_id", T.StringType()),
-        T.StructField("document_text", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
+# A word is common if more than this share of the documents hold it. There can be at most
+# (mean distinct words of a document) / COMMON_SHARE such words, however many documents there are.
+COMMON_SHARE = 0.02
+# The approximate search looks at this many documents for each rarer word of a brief.
+PER_TERM = 200
 
 
 def vectors(df: DataFrame, id_cols: list[str], text: str) -> DataFrame:
@@ -52,211 +43,147 @@ def vectors(df: DataFrame, id_cols: list[str], text: str) -> DataFrame:
     return df.select(*id_cols, tc.alias("terms")).withColumn("norm", vector_norm(F.col("terms")))
 
 
-class TermIndex:
-    """An inverted index of a bounded document table, shipped to tasks as a broadcast."""
-
-    def __init__(self, rows: list):
-        order = sorted(range(len(rows)), key=lambda i: (rows[i]["document_id"], rows[i]["document_text"]))
-        rows = [rows[i] for i in order]
-        self.ids = np.array([r["document_id"] for r in rows], dtype=object)
-        self.texts = np.array([r["document_text"] for r in rows], dtype=object)
-        self.norms = np.array([r["norm"] or 0.0 for r in rows], dtype=np.float64)
-        postings: dict[str, tuple[list[int], list[float]]] = {}
-        for i, r in enumerate(rows):
-            for t in r["terms"] or []:
-                docs, tfs = postings.setdefault(t["term"], ([], []))
-                docs.append(i)
-                tfs.append(t["tf"])
-        self.postings = {
-            t: (np.array(d, dtype=np.int64), np.array(w, dtype=np.float64)) for t, (d, w) in postings.items()
-        }
-
-        self.vocab = {t: j for j, t in enumerate(self.postings)}
-        self.dense = None
-        if len(self.vocab) * len(self.ids) <= DENSE_LIMIT:
-            m = np.zeros((len(self.vocab), len(self.ids)), dtype=np.float64)
-            for t, (docs, tfs) in self.postings.items():
-                m[self.vocab[t], docs] = tfs
-            self.dense = m
-
-    def __len__(self) -> int:
-        return len(self.ids)
-
-    def state(self) -> dict:
-        """The index as plain containers and arrays.
-
-        Broadcast values are pickled with the standard pickler, which refers to classes by
-        module name; shipping only built-in types keeps executors free of this package.
-        """
-        return dict(self.__dict__)
-
-    @classmethod
-    def from_state(cls, state: dict) -> TermIndex:
-        index = cls.__new__(cls)
-        index.__dict__.update(state)
-        return index
-
-    def top_k_batch(self, terms_list, norms, k: int) -> list[list[tuple[int, int, float]]]:
-        """top_k for a batch of queries, scored as one matrix product when the index is small."""
-        if self.dense is None or len(self.ids) == 0:
-            return [self.top_k(t, n, k) for t, n in zip(terms_list, norms)]
-        q = np.zeros((len(terms_list), len(self.vocab)), dtype=np.float64)
-        for i, terms in enumerate(terms_list):
-            for t in terms if terms is not None else []:
-                j = self.vocab.get(t["term"])
-                if j is not None:
-                    q[i, j] += t["tf"]
-        dots = q @ self.dense
-        qn = np.array([n or 0.0 for n in norms], dtype=np.float64)
-        denom = np.outer(qn, self.norms)
-        scores = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
-        rounded = np.round(scores, SCORE_DIGITS)
-        n = len(self.ids)
-        take = min(k, n)
-        out = []
-        for i in range(len(terms_list)):
-            row = rounded[i]
-            if take < n:
-                cut = np.partition(row, n - take)[n - take]
-                cand = np.nonzero(row >= cut)[0]
-            else:
-                cand = np.arange(n)
-            best = cand[np.lexsort((cand, -row[cand]))][:take]
-            out.append([(rank + 1, int(j), float(scores[i, j])) for rank, j in enumerate(best)])
-        return out
-
-    def top_k(self, terms, q_norm: float, k: int) -> list[tuple[int, int, float]]:
-        n = len(self.ids)
-        if n == 0:
-            return []
-        dots = np.zeros(n, dtype=np.float64)
-        for t in terms if terms is not None else []:
-            hit = self.postings.get(t["term"])
-            if hit is not None:
-                dots[hit[0]] += t["tf"] * hit[1]
-        denom = self.norms * (q_norm or 0.0)
-        scores = np.divide(dots, denom, out=np.zeros(n), where=denom > 0)
-        rounded = np.round(scores, SCORE_DIGITS)
-        take = min(k, n)
-        if take < n:
-            cut = np.partition(rounded, n - take)[n - take]
-            cand = np.nonzero(rounded >= cut)[0]
-        else:
-            cand = np.arange(n)
-        best = cand[np.lexsort((cand, -rounded[cand]))][:take]
-        return [(rank + 1, int(i), float(scores[i])) for rank, i in enumerate(best)]
-
-
-def _build_index(docs: DataFrame, max_documents: int, max_postings: int) -> TermIndex:
-    vec = vectors(docs, ["document_id", "document_text"], "document_text")
-    rows = vec.limit(max_documents + 1).collect()
-    postings = sum(len(r["terms"] or []) for r in rows)
-    if len(rows) > max_documents or postings > max_postings:
-        raise ValueError(
-            f"document table too large to broadcast (over {max_documents} documents or "
-            f"{max_postings} postings); use top_k_approximate"
-        )
-    return TermIndex(rows)
-
-
-def top_k_exact(
-    queries: DataFrame,
-    docs: DataFrame,
-    k: int = DEFAULT_K,
-    query_id: str = "request_id",
-    query_text: str = "brief_clean",
-    max_documents: int = MAX_BROADCAST_DOCUMENTS,
-    max_postings: int = MAX_BROADCAST_POSTINGS,
-) -> DataFrame:
-    """The k best documents per query: score (rounded) descending, then id, then text."""
-    spark = queries.sparkSession
-    index = spark.sparkContext.broadcast(_build_index(docs, max_documents, max_postings).state())
-    # Scoring is CPU-bound on small rows; spread the briefs over the shuffle partitions so a
-    # single-file brief table is not scored in one task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    qv = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id").repartition(
-        parts, "request_id"
+def document_vectors(docs: DataFrame) -> DataFrame:
+    return vectors(docs, ["document_id", "document_text"], "document_text")
+
+
+def _cosine(dot: Column, norm_a: Column, norm_b: Column) -> Column:
+    return F.when(norm_a * norm_b > 0, dot / (norm_a * norm_b)).otherwise(F.lit(0.0))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    """Dot product of two term-count arrays."""
+    counts = F.map_from_entries(F.transform(b, lambda t: F.struct(t["term"], t["tf"])))
+    return F.aggregate(
+        a, F.lit(0.0), lambda acc, t: acc + t["tf"] * F.coalesce(F.try_element_at(counts, t["term"]), F.lit(0.0))
     )
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        idx = TermIndex.from_state(index.value)
-        for batch in batches:
-            out = []
-            ranked = idx.top_k_batch(list(batch["terms"]), list(batch["norm"]), k)
-            for rid, hits in zip(batch["request_id"], ranked):
-                for rank, i, s in hits:
-                    out.append((rid, rank, idx.ids[i], idx.texts[i], s))
-            yield pd.DataFrame(out, columns=RETRIEVAL_SCHEMA.fieldNames())
 
-    return qv.mapInPandas(score, RETRIEVAL_SCHEMA)
+def _first(df: DataFrame, k: int, by: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def exact_score(q_terms: Column, q_norm: Column, d_map: Column, d_norm: Column) -> Column:
-    dot = F.aggregate(
-        q_terms, F.lit(0.0), lambda acc, t: acc + t["tf"] * F.coalesce(F.try_element_at(d_map, t["term"]), F.lit(0.0))
+def _profiles(briefs: DataFrame, vocabulary: DataFrame, with_norm: bool) -> DataFrame:
+    """Each brief with the words it shares with the documents and a key for equal profiles."""
+    shared = (
+        briefs.select("request_id", "norm", F.explode_outer("terms").alias("t"))
+        .select("request_id", "norm", "t.term", "t.tf")
+        .join(vocabulary, "term", "left")
+        .groupBy("request_id", "norm")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("common").isNotNull(), F.struct("term", "tf", "common")))).alias("shared"))
+        .withColumn("profile_norm", F.col("norm") if with_norm else F.lit(1.0))
+    )
+    return shared.withColumn("profile", F.md5(F.to_json(F.struct("shared", "profile_norm"))))
+
+
+def _group_candidates(profiles: DataFrame, postings: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The first documents of the ``k`` groups that score best on common words alone."""
+    by_id = [F.col("document_id"), F.col("document_text")]
+    grouped = (
+        postings.filter("common")
+        .groupBy("doc")
+        .agg(F.md5(F.to_json(F.sort_array(F.collect_list(F.struct("term", "tf"))))).alias("counts"))
+        .join(entries, "doc")
+        .withColumn("group", F.concat_ws(" ", "counts", F.col("norm").cast("string")))
     )
-    denom = q_norm * d_norm
-    return F.when(denom > 0, dot / denom).otherwise(F.lit(0.0))
+    members = _first(grouped, k, ["group"], by_id)
+    heads = members.filter("rank = 1").select("group", "doc", "document_id", "document_text", F.col("norm").alias("doc_norm"))
+    head_terms = heads.select("group", "doc").join(postings.filter("common"), "doc").select(
+        "group", "term", F.col("tf").alias("doc_tf")
+    )
+    dots = (
+        profiles.select("profile", "profile_norm", F.explode("shared").alias("t"))
+        .filter("t.common")
+        .select("profile", "profile_norm", "t.term", "t.tf")
+        .join(head_terms, "term")
+        .groupBy("profile", "profile_norm", "group")
+        .agg(F.sum(F.col("tf") * F.col("doc_tf")).alias("dot"))
+    )
+    score = F.round(_cosine(F.col("dot"), F.col("profile_norm"), F.col("doc_norm")), SCORE_DIGITS)
+    best = _first(dots.join(heads, "group"), k, ["profile"], [score.desc(), *by_id])
+    return best.select("profile", "group").join(members.select("group", "doc"), "group").select("profile", "doc")
 
 
-def top_k_approximate(
-    queries: DataFrame,
-    docs: DataFrame,
-    k: int = DEFAULT_K,
-    max_df: float = 0.5,
-    query_id: str = "request_id",
-    query_text: str = "brief_clean",
+def rank_documents(
+    briefs: DataFrame, documents: DataFrame, k: int = DEFAULT_K, per_term: int | None = None
 ) -> DataFrame:
-    """Up to k close documents per query from a postings join on discriminative terms.
+    """The ``k`` best documents per brief: score (rounded) descending, then id, then text.
 
-    Every returned score is the exact cosine of the pair. Besides documents sharing a
-    discriminative term, every query is offered the k documents with the smallest norms,
-    which rank best among documents sharing only common terms. A document sharing only
-    common terms but with a larger norm is where the result may differ from the exact ranking.
+    ``briefs`` has a unique ``request_id`` and ``documents`` has ``document_id`` and
+    ``document_text``; both have the ``terms`` and ``norm`` of ``vectors``. A text without words
+    scores 0. With ``per_term`` the search is approximate: of the documents that hold a rarer word
+    it looks only at the ``per_term`` in which that word weighs most.
     """
-    # Both vector frames feed several branches (document frequencies, candidates, scoring);
-    # keeping them avoids recomputing their inputs for each branch.
-    d = vectors(
-        docs.withColumn("_doc", F.xxhash64("document_id", "document_text")),
-        ["_doc", "document_id", "document_text"],
-        "document_text",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    q = vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id").persist(
-        StorageLevel.MEMORY_AND_DISK
+    entries = materialize(
+        documents.groupBy("document_id", "document_text")
+        .agg(F.any_value("terms").alias("terms"), F.any_value("norm").alias("norm"),
+             F.least(F.count(F.lit(1)), F.lit(k)).cast("int").alias("copies"))
+        .withColumn("doc", F.md5(F.to_json(F.struct("document_id", "document_text"))))
     )
-    n_docs = d.agg(F.count(F.lit(1))).first()[0]
-    d_post = d.select("_doc", F.explode("terms").alias("t")).select("_doc", F.col("t")["term"].alias("term"))
-    df_terms = d_post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    rare = df_terms.filter(F.col("df") <= F.lit(max(1.0, max_df * n_docs))).select("term")
-    d_rare = d_post.join(rare, "term", "left_semi")
-    q_post = q.select("request_id", F.explode("terms").alias("t")).select(
-        "request_id", F.col("t")["term"].alias("term")
+    by_id = [F.col("document_id"), F.col("document_text")]
+    occurrences = entries.select("doc", "norm", F.explode("terms").alias("t")).select("doc", "norm", "t.term", "t.tf")
+    common = F.count(F.lit(1)) > COMMON_SHARE * entries.count()
+    vocabulary = materialize(occurrences.groupBy("term").agg(common.alias("common")))
+    postings = occurrences.join(vocabulary, "term")
+
+    located = materialize(_profiles(briefs, vocabulary, with_norm=per_term is None))
+    profiles = located.groupBy("profile").agg(
+        F.any_value("shared").alias("shared"), F.any_value("profile_norm").alias("profile_norm")
     )
-    shared = q_post.join(d_rare, "term").select("request_id", "_doc")
-    # Documents sharing only common words with a query score best when their norm is smallest;
-    # the k smallest-norm documents are offered to every query as candidates too.
-    fallback = [r["_doc"] for r in d.orderBy("norm", "document_id", "document_text").limit(k).collect()]
-    offered = q.select("request_id", F.explode(F.array(*[F.lit(x) for x in fallback])).alias("_doc"))
-    pairs = shared.unionByName(offered).distinct() if fallback else shared.distinct()
-    d_full = d.select(
-        "_doc", "document_id", "document_text",
-        F.map_from_entries(F.transform("terms", lambda t: F.struct(t["term"], t["tf"]))).alias("d_map"),
-        F.col("norm").alias("d_norm"),
+
+    rare = postings.filter("not common")
+    if per_term is not None:
+        rare = _first(rare, per_term, ["term"], [(F.col("tf") / F.col("norm")).desc(), F.col("doc")])
+    # No word is empty, so the empty term can offer the first documents to every profile: they
+    # are the best where nothing is shared.
+    fallback = entries.orderBy(*by_id).limit(k).select(F.lit("").alias("term"), "doc")
+    rare_terms = F.transform(F.filter("shared", lambda t: ~t["common"]), lambda t: t["term"])
+    by_rare_term = (
+        profiles.select("profile", F.explode(F.concat(rare_terms, F.array(F.lit("")))).alias("term"))
+        .join(rare.select("term", "doc").unionByName(fallback), "term")
+        .select("profile", "doc")
     )
-    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_docs = pairs.join(d_full, "_doc").repartition(parts, "request_id")
+    candidates = by_rare_term.unionByName(_group_candidates(profiles, postings, entries, k)).distinct()
+
     scored = (
-        with_docs.join(q.select("request_id", F.col("terms").alias("q_terms"), F.col("norm").alias("q_norm")), "request_id")
-        .select(
-            "request_id", "document_id", "document_text",
-            exact_score(F.col("q_terms"), F.col("q_norm"), F.col("d_map"), F.col("d_norm")).alias("score"),
-        )
+        candidates.join(entries.withColumnRenamed("norm", "doc_norm"), "doc")
+        .join(profiles, "profile")
+        .withColumn("dot", _dot(F.col("shared"), F.col("terms")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    )
+    score = F.round(_cosine(F.col("dot"), F.col("profile_norm"), F.col("doc_norm")), SCORE_DIGITS)
+    best = _first(scored, k, ["profile"], [score.desc(), *by_id]).select(
+        "profile", "rank", "document_id", "document_text", "dot", "doc_norm"
     )
-    w = Window.partitionBy("request_id").orderBy(
-        F.round("score", SCORE_DIGITS).desc(), F.col("document_id"), F.col("document_text")
+    return located.select("request_id", "norm", "profile").join(best, "profile").select(
+        "request_id", "rank", "document_id", "document_text",
+        _cosine(F.col("dot"), F.col("norm"), F.col("doc_norm")).alias("score"),
     )
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("request_id", F.col("rank").cast("int"), "document_id", "score")
+
+
+def brief_vectors(queries: DataFrame, query_id: str = "request_id", query_text: str = "brief_clean") -> DataFrame:
+    return vectors(queries, [query_id], query_text).withColumnRenamed(query_id, "request_id")
+
+
+def top_k_exact(queries: DataFrame, docs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` documents closest to each query's ``brief_clean``."""
+    return rank_documents(brief_vectors(queries), document_vectors(docs), k)
+
+
+def top_k_approximate(
+    queries: DataFrame, docs: DataFrame, k: int = DEFAULT_K, per_term: int = PER_TERM
+) -> DataFrame:
+    """Close documents per query, from a number of candidates that does not grow with the documents.
+
+    Every returned score is exact; a document may be missed if more than ``per_term`` others hold
+    the same rarer word with more weight.
+    """
+    found = rank_documents(brief_vectors(queries), document_vectors(docs), k, per_term)
+    # Texts can share an id; a document is listed once, with its best text.
+    once = _first(found, 1, ["request_id", "document_id"], [F.col("rank")])
+    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "document_id")
+    return once.withColumn("rank", F.row_number().over(w)).select("request_id", "rank", "document_id", "score")
 
 
 # ---------------------------------------------------------------- embedding index
@@ -265,33 +192,49 @@ def top_k_approximate(
 Embedder = Callable[[pd.Series], list]
 
 
-def hashed_bag_of_words(word_lists: pd.Series, dim: int = EMBEDDING_DIM) -> list:
-    """Deterministic embedding: signed feature hashing of words, L2-normalised."""
-    out = []
-    for ws in word_lists:
-        v = np.zeros(dim, dtype=np.float32)
-        for w in ws if ws is not None else []:
-            h = zlib.crc32(w.encode("utf-8"))
-            v[h % dim] += 1.0 if (h >> 16) & 1 else -1.0
-        n = float(np.linalg.norm(v))
-        out.append((v / n if n > 0 else v).tolist())
-    return out
+def hashed_bag_of_words(terms: str | Column, dim: int = EMBEDDING_DIM) -> Column:
+    """Deterministic embedding of term counts: signed feature hashing, scaled to length 1."""
+    terms = F.col(terms) if isinstance(terms, str) else terms
+    hashed = F.transform(
+        terms,
+        lambda t: F.struct(
+            (F.crc32(t["term"].cast("binary")) % dim).alias("slot"),
+            F.when(F.shiftright(F.crc32(t["term"].cast("binary")), 16).bitwiseAND(F.lit(1)) == 1, t["tf"])
+            .otherwise(-t["tf"])
+            .alias("weight"),
+        ),
+    )
+    raw = F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda i: F.aggregate(
+            hashed, F.lit(0.0), lambda acc, h: acc + F.when(h["slot"] == i, h["weight"]).otherwise(F.lit(0.0))
+        ),
+    )
+    # An array of one, so that the vector is computed once and then scaled.
+    scaled = F.transform(
+        F.array(raw),
+        lambda v: F.transform(
+            v,
+            lambda x: (x / F.greatest(F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, y: acc + y * y)), F.lit(1e-12))).cast("float"),
+        ),
+    )
+    return scaled[0]
 
 
 def document_snapshot(docs: DataFrame) -> DataFrame:
-    """One row per document id: its sorted texts joined by newlines, and their hash."""
+    """One row per document id: its first text by code point, and a hash of all its texts."""
     grouped = docs.groupBy("document_id").agg(F.array_sort(F.collect_list("document_text")).alias("_texts"))
     return grouped.select(
         "document_id",
-        F.array_join("_texts", "\n").alias("document_text"),
+        F.get("_texts", F.lit(0)).alias("document_text"),
         F.sha2(F.to_json(F.col("_texts")), 256).alias("text_hash"),
     )
 
 
-def diff_snapshots(previous: DataFrame, current: DataFrame) -> DataFrame:
+def diff_index(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Per document id found in either snapshot: insert, delete, update or unchanged."""
-    p = document_snapshot(previous).select("document_id", F.col("text_hash").alias("_old"))
-    c = document_snapshot(current).select("document_id", F.col("text_hash").alias("_new"))
+    p = previous.select("document_id", F.col("text_hash").alias("_old"))
+    c = current.select("document_id", F.col("text_hash").alias("_new"))
     j = p.join(c, "document_id", "full_outer")
     change = (
         F.when(F.col("_old").isNull(), F.lit("insert"))
@@ -314,38 +257,32 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
-def embed(snapshot: DataFrame, embedder: Embedder = hashed_bag_of_words) -> DataFrame:
-    """Add an ``embedding`` to every row of a document snapshot, one Arrow batch at a time."""
-    with_words = snapshot.select("document_id", "document_text", "text_hash", words("document_text").alias("_w"))
+def embed(snapshot: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+    """Add ``embedding``, ``terms`` and ``norm`` to every row of a document snapshot.
+
+    ``embedder`` gets the word lists of one Arrow batch at a time; without one, words are hashed.
+    """
+    columns = ["document_id", "document_text", "text_hash"]
+    if embedder is None:
+        counted = vectors(snapshot, columns, "document_text")
+        return counted.select(*columns, hashed_bag_of_words("terms").alias("embedding"), "terms", "norm")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            vecs = embedder(b["_w"])
-            yield pd.DataFrame(
-                {
-                    "document_id": b["document_id"],
-                    "document_text": b["document_text"],
-                    "text_hash": b["text_hash"],
-                    "embedding": vecs,
-                }
-            )
+            yield b[columns].assign(embedding=embedder(b["_w"]))
 
-    return with_words.mapInPandas(run, INDEX_SCHEMA)
+    embedded = snapshot.select(*columns, words("document_text").alias("_w")).mapInPandas(run, INDEX_SCHEMA)
+    return vectors(embedded, [*columns, "embedding"], "document_text").select(*columns, "embedding", "terms", "norm")
 
 
-def build_index(docs: DataFrame, embedder: Embedder = hashed_bag_of_words) -> DataFrame:
+def build_index(docs: DataFrame, embedder: Embedder | None = None) -> DataFrame:
     return embed(document_snapshot(docs), embedder)
 
 
-def sync_index(previous_index: DataFrame, current_docs: DataFrame, embedder: Embedder = hashed_bag_of_words) -> DataFrame:
-    """The next index version: unchanged vectors are kept, changed text is embedded, deleted ids go."""
-    current = document_snapshot(current_docs)
-    old = previous_index.select("document_id", F.col("text_hash").alias("_old_hash"), F.col("embedding").alias("_old_vec"))
-    j = current.join(old, "document_id", "left")
-    kept = j.filter(F.col("_old_hash") == F.col("text_hash")).select(
-        "document_id", "document_text", "text_hash", F.col("_old_vec").alias("embedding")
-    )
-    changed = j.filter(F.col("_old_hash").isNull() | (F.col("_old_hash") != F.col("text_hash"))).select(
-        "document_id", "document_text", "text_hash"
-    )
+def sync_index(previous_index: DataFrame, current: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+    """The next index version from a current snapshot: unchanged rows are kept, changed text is
+    embedded, deleted ids go."""
+    hashes = current.select("document_id", "text_hash")
+    kept = previous_index.join(hashes, ["document_id", "text_hash"], "left_semi")
+    changed = current.join(previous_index.select("document_id", "text_hash"), ["document_id", "text_hash"], "left_anti")
     return kept.unionByName(embed(changed, embedder))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import gold, prompts, retrieval, rules, silver
 from trendlake.plans.layers import DEFAULT_AS_OF, _lake
-from trendlake.sources.lake import Lake, read_table
+from trendlake.sources.lake import Lake, materialize, read_table
 
 
 def trend_documents(signals_raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -28,12 +28,10 @@ def trend_retrieval_topk(spark: SparkSession, root: str, k: int = retrieval.DEFA
 
 
 def trend_retrieval_ann(
-    spark: SparkSession, root: str, k: int = retrieval.DEFAULT_K, max_df: float = 0.5
+    spark: SparkSession, root: str, k: int = retrieval.DEFAULT_K, per_term: int = retrieval.PER_TERM
 ) -> DataFrame:
     docs = trend_documents(read_table(spark, root, "trend_signals_raw"))
-    return retrieval.top_k_approximate(
-        brief_queries(read_table(spark, root, "agent_requests")), docs, k, max_df=max_df
-    )
+    return retrieval.top_k_approximate(brief_queries(read_table(spark, root, "agent_requests")), docs, k, per_term)
 
 
 def prompt_trend(spark: SparkSession, root: str, instruction: str = "") -> DataFrame:
@@ -53,32 +51,54 @@ def sync_document_index(
     lake: Lake,
     previous_docs: DataFrame,
     current_docs: DataFrame,
-    embedder: retrieval.Embedder = retrieval.hashed_bag_of_words,
+    embedder: retrieval.Embedder | None = None,
 ) -> DataFrame:
-    """Bring the lake's document index from the previous snapshot to the current one.
+    """Bring the lake's document index to the current documents and return what changed.
 
-    Each version is written to its own path and recorded in an append-only version log, so
-    the version being read is never overwritten. Returns the per-document changes.
+    An absent index is first built from the previous documents. Each sync stores a new version
+    beside the one it reads.
     """
-    versions = lake.spark.createDataFrame([], "version int, path string")
-    if lake.exists("index", "versions"):
-        versions = lake.read("index", "versions")
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        lake.overwrite(retrieval.build_index(previous_docs, embedder), "index", "v1")
-        first = lake.current_path("index", "v1")
-        lake.append(lake.spark.createDataFrame([(1, first)], versions.schema), "index", "versions")
-        latest = 1
-    old = lake.read("index", f"v{latest}")
-    nxt = latest + 1
-    lake.overwrite(retrieval.sync_index(old, current_docs, embedder), "index", f"v{nxt}")
-    written = lake.current_path("index", f"v{nxt}")
-    lake.append(lake.spark.createDataFrame([(nxt, written)], versions.schema), "index", "versions")
-    return retrieval.diff_snapshots(previous_docs, current_docs)
+    if not lake.exists("index", "documents"):
+        lake.overwrite(retrieval.build_index(previous_docs, embedder), "index", "documents")
+    old = lake.read("index", "documents")
+    current = materialize(retrieval.document_snapshot(current_docs))
+    lake.overwrite(retrieval.sync_index(old, current, embedder), "index", "documents")
+    return retrieval.diff_index(old, current)
 
 
 def embedding_sync(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     lake = _lake(spark, lake, "embedding_sync")
     previous, current = previous_and_current(read_table(spark, root, "trend_signals_raw"))
-    changes = sync_document_index(lake, previous, current)
-    return lake.overwrite(changes, "index", "changes")
+    return lake.overwrite(sync_document_index(lake, previous, current), "index", "changes")
+
+
+def brief_retrieval_changes(
+    spark: SparkSession, root: str, lake: Lake | None = None, k: int = retrieval.DEFAULT_K
+) -> DataFrame:
+    """Briefs whose closest trends differ between the stored index before and after its sync.
+
+    Both searches read the word counts kept in the index, so no document is processed again.
+    """
+    lake = _lake(spark, lake, "brief_retrieval_changes")
+    previous, current = previous_and_current(read_table(spark, root, "trend_signals_raw"))
+    if not lake.exists("index", "documents"):
+        lake.overwrite(retrieval.build_index(previous), "index", "documents")
+    before = lake.read("index", "documents")
+    sync_document_index(lake, previous, current)
+    after = lake.read("index", "documents")
+    briefs = retrieval.brief_vectors(brief_queries(read_table(spark, root, "agent_requests")))
+
+    def closest(index: DataFrame, name: str) -> DataFrame:
+        found = retrieval.rank_documents(briefs, index, k).groupBy("request_id").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "document_id"))).alias("_found")
+        )
+        return found.select("request_id", F.col("_found.document_id").alias(name))
+
+    none = F.array().cast("array<string>")
+    out = (
+        briefs.select("request_id")
+        .join(closest(before, "ids_before"), "request_id", "left")
+        .join(closest(after, "ids_after"), "request_id", "left")
+        .select("request_id", F.coalesce("ids_before", none).alias("ids_before"), F.coalesce("ids_after", none).alias("ids_after"))
+    )
+    return out.withColumn("changed", F.col("ids_before") != F.col("ids_after"))
