@@ -71,6 +71,26 @@ def gold_trends(silver_signals: DataFrame) -> DataFrame:
     )
 
 
+def trend_momentum(silver_signals: DataFrame, as_of: datetime | Column, days: int = 28) -> DataFrame:
+    """Each trend's share of the signals of the last ``days`` against its share of those before.
+
+    Shares are compared, not counts, because recent signals are still arriving. A share of a
+    period without signals is 0.
+    """
+    seen, end = F.col("captured_at"), as_of_col(as_of)
+    length = F.make_dt_interval(hours=F.lit(24 * days))
+    counts = silver_signals.groupBy(*TREND_KEYS).agg(
+        F.count_if((seen > end - length) & (seen <= end)).alias("recent_signals"),
+        F.count_if((seen > end - length - length) & (seen <= end - length)).alias("previous_signals"),
+    )
+
+    def share(name: str) -> Column:
+        total = counts.agg(F.sum(name)).scalar()
+        return F.when(total > 0, F.col(name) / total).otherwise(F.lit(0.0))
+
+    return counts.withColumn("share_change", share("recent_signals") - share("previous_signals"))
+
+
 def gold_trend_documents(trends: DataFrame, as_of: datetime | str | Column) -> DataFrame:
     """Retrieval text for each trend row."""
     text = F.concat(

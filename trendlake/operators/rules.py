@@ -264,3 +264,67 @@ def request_status(agent: Column | None = None) -> Column:
 
 def request_triage(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "agent", request_status().alias("status"))
+
+
+# ---------------------------------------------------------------- fact sheets
+
+# What a model is told when a request fails, or only just passes, its input check.
+STATUS_NOTES = {
+    "short": "The brief is short; ask for more detail or state your assumptions.",
+    "missing": "No brief was given.",
+    "missing_concept": "No concept was given.",
+    "missing_audience": "No target audience was given.",
+    "missing_materials": "No materials were listed.",
+    "no_figures": "The demand-to-inventory ratio could not be calculated from the summaries.",
+    "unknown_agent": "No agent of this name exists.",
+}
+
+
+def status_note(status: Column) -> Column:
+    """The note for a triage status; NULL where nothing is short or missing."""
+    notes = F.create_map(*[F.lit(x) for pair in STATUS_NOTES.items() for x in pair])
+    return F.try_element_at(notes, status)
+
+
+def _lines(*parts: tuple[str, Column]) -> Column:
+    return F.concat_ws("\n", *[F.concat(F.lit(label), F.coalesce(value, F.lit(""))) for label, value in parts])
+
+
+def agent_fact_sheets(requests: DataFrame) -> DataFrame:
+    """Per request: its triage status, the checked facts its agent reads, and a note on gaps."""
+    status = F.col("status")
+    brief, story = ustrip_or_empty(F.col("brief")), ustrip_or_empty(F.col("concept"))
+    concept = ("Concept: ", F.col("concept"))
+    units = first_number("forecast_summary"), first_number("inventory_summary")
+    trend = F.when(status == "ok", _lines(("Creative brief: ", brief))).when(
+        status == "short", _lines(("Brief received: ", brief))
+    )
+    storytelling = F.when(status == "missing_audience", _lines(("Concept: ", story))).when(
+        status == "ok", _lines(("Concept: ", story), ("Target audience: ", ustrip_or_empty(F.col("target_audience"))))
+    )
+    sustainability = F.when(status == "missing_materials", _lines(concept)).otherwise(
+        F.regexp_replace(material_facts(), r"\n\z", "")
+    )
+    buyer = F.when(
+        status == "no_figures",
+        _lines(concept, ("Forecast summary: ", F.col("forecast_summary")),
+               ("Inventory summary: ", F.col("inventory_summary"))),
+    ).otherwise(
+        _lines(
+            concept,
+            ("Forecast demand: ", F.concat(python_float_text(units[0]), F.lit(" units"))),
+            ("Committed inventory: ", F.concat(python_float_text(units[1]), F.lit(" units"))),
+            ("Demand-to-inventory ratio: ", python_float_text(demand_ratio(*units))),
+            ("Risk band: ", status),
+        )
+    )
+    agent = F.col("agent")
+    facts = (
+        F.when(agent == "trend", trend)
+        .when(agent == "storytelling", storytelling)
+        .when(agent == "sustainability", sustainability)
+        .when(agent == "buyer", buyer)
+    )
+    return requests.withColumn("status", request_status()).select(
+        "request_id", "agent", "status", F.coalesce(facts, F.lit("")).alias("facts"), status_note(status).alias("note")
+    )

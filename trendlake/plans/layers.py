@@ -361,6 +361,13 @@ def gold_trends(spark: SparkSession, root: str, lake: Lake | None = None) -> Dat
     return lake.overwrite(trends, "gold", "trends")
 
 
+def trend_momentum(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Rising and fading trends up to ``as_of``, by default the newest landing."""
+    if as_of is None:
+        as_of = read_table(spark, root, "trend_signals_raw").agg(F.max("ingested_at")).scalar()
+    return gold.trend_momentum(_silver_from_raw(spark, root, "trend_signals"), as_of)
+
+
 def gold_trend_documents(
     spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, lake: Lake | None = None
 ) -> DataFrame:

@@ -378,3 +378,14 @@ SELECT 'has_colour', count(*) FILTER (WHERE colour IS NULL)::BIGINT FROM trend_s
 """
 
 DECLARED["expectation_failure_counts"] = EXPECTATION_FAILURE_COUNTS
+
+TREND_MOMENTUM = f"""
+WITH s AS ({SILVER_TREND_SIGNALS}), a AS (SELECT max(ingested_at)::TIMESTAMP AS t FROM trend_signals_raw),
+c AS (SELECT season, colour, silhouette,
+  count(*) FILTER (WHERE captured_at > t - INTERVAL 672 HOURS AND captured_at <= t) AS recent_signals,
+  count(*) FILTER (WHERE captured_at > t - INTERVAL 1344 HOURS AND captured_at <= t - INTERVAL 672 HOURS)
+    AS previous_signals FROM s, a GROUP BY ALL)
+SELECT *, coalesce(recent_signals / nullif(sum(recent_signals) OVER (), 0), 0)
+  - coalesce(previous_signals / nullif(sum(previous_signals) OVER (), 0), 0) AS share_change FROM c
+"""
+DECLARED["trend_momentum"] = TREND_MOMENTUM

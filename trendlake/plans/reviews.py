@@ -102,6 +102,10 @@ def request_triage(spark: SparkSession, root: str) -> DataFrame:
     return rules.request_triage(_requests(spark, root))
 
 
+def agent_fact_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return rules.agent_fact_sheets(_requests(spark, root))
+
+
 def prompt_buyer(spark: SparkSession, root: str, instruction: str = "") -> DataFrame:
     return prompts.prompt_buyer(_requests(spark, root), instruction)
 
