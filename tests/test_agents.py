@@ -68,3 +68,16 @@ def test_buyer_commentary_carries_the_risk_facts(spark, sf001, lake):
     with_band = out.filter(F.col("risk_band").isNotNull())
     assert with_band.filter(~F.col("prompt").contains("Risk band: ")).count() == 0
     assert out.filter(F.col("risk_band").isNull() & ~F.col("prompt").contains("could not be calculated")).count() == 0
+
+
+def test_short_briefs_are_marked_and_unknown_agents_get_an_error(spark):
+    """Made-up requests through the shared answering step."""
+    checked = spark.createDataFrame(
+        [("a", "ok"), ("b", "short"), ("c", "unknown_agent"), ("d", "missing")], "request_id string, status string"
+    )
+    built = spark.createDataFrame([("a", "long brief"), ("b", "brief"), ("d", "x")], "request_id string, prompt string")
+    got = {r.request_id: r for r in agents._answers(checked, built, Picky, "status").collect()}
+    assert got["a"].prompt == "long brief" and got["a"].answer == "LONG BRIEF"
+    assert "Note: The brief is short" in got["b"].prompt and got["b"].answer is not None
+    assert got["c"].answer is None and got["c"].error == "input check: unknown_agent"
+    assert got["d"].prompt is None and got["d"].error == "input check: missing"

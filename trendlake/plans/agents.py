@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.text import ustrip
+from trendlake.functions.text import python_float_text, ustrip
 from trendlake.operators import models, prompts, retrieval, rules, silver
 from trendlake.plans.layers import _lake
 from trendlake.plans.retrieval import brief_queries, trend_documents
@@ -19,16 +19,22 @@ from trendlake.sources.lake import Lake, read_table
 BLOCKED = ("missing", "missing_concept", "missing_audience", "missing_materials", "unknown_agent")
 
 
-def _answer_blocked(rows: DataFrame, factory: models.ModelFactory, status_col: str) -> DataFrame:
-    """Model answers for rows whose status passes; an error row for the others."""
-    go = rows.filter(~F.col(status_col).isin(*BLOCKED))
-    stop = rows.filter(F.col(status_col).isin(*BLOCKED))
-    answered = models.model_apply(go.select("request_id", "prompt"), factory)
-    blocked = stop.select(
-        "request_id", "prompt", F.lit(None).cast("string").alias("answer"),
-        F.concat(F.lit("input check: "), F.col(status_col)).alias("error"),
+def _answers(checked: DataFrame, built: DataFrame, factory: models.ModelFactory, status_col: str) -> DataFrame:
+    """``checked`` requests with ``prompt``, ``answer`` and ``error``.
+
+    Only requests whose status passes get a prompt, with a note if their brief is short; the others
+    get an error that names the status.
+    """
+    status = F.col(status_col)
+    blocked = status.isin(*BLOCKED)
+    note = F.when(status == "short", F.concat(F.lit("\nNote: "), rules.status_note(status))).otherwise(F.lit(""))
+    asked = checked.filter(~blocked).join(built, "request_id").select(
+        "request_id", F.concat("prompt", note).alias("prompt")
+    )
+    joined = checked.join(models.model_apply(asked, factory), "request_id", "left")
+    return joined.withColumn(
+        "error", F.when(blocked, F.concat(F.lit("input check: "), status)).otherwise(F.col("error"))
     )
-    return answered.unionByName(blocked)
 
 
 def request_prompts(requests: DataFrame, signals_raw: DataFrame, instruction: str = "") -> DataFrame:
@@ -48,10 +54,12 @@ def request_prompts(requests: DataFrame, signals_raw: DataFrame, instruction: st
 
 
 def model_apply(spark: SparkSession, root: str, factory: models.ModelFactory = models.draft_model) -> DataFrame:
-    """Every request's prompt run through the text model, with an answer or an error per row."""
+    """Every request's prompt run through the text model, with an answer or an error per row.
+
+    Requests for an unknown agent have no prompt and get the model's error for that.
+    """
     requests = read_table(spark, root, "agent_requests")
-    built = request_prompts(requests, read_table(spark, root, "trend_signals_raw"))
-    return models.model_apply(built.filter(F.col("prompt").isNotNull()), factory)
+    return models.model_apply(request_prompts(requests, read_table(spark, root, "trend_signals_raw")), factory)
 
 
 def agent_request_batch(
@@ -62,9 +70,9 @@ def agent_request_batch(
     requests = read_table(spark, root, "agent_requests")
     status = rules.request_triage(requests)
     built = request_prompts(requests, read_table(spark, root, "trend_signals_raw"))
-    rows = status.join(built, "request_id", "left")
-    answers = _answer_blocked(rows, factory, "status")
-    out = status.join(answers, "request_id").select("request_id", "agent", "status", "prompt", "answer", "error")
+    out = _answers(status, built, factory, "status").select(
+        "request_id", "agent", "status", "prompt", "answer", "error"
+    )
     return lake.overwrite(out, "agents", "answers")
 
 
@@ -77,9 +85,9 @@ def trend_proposal_batch(
     checked = rules.validate_brief(requests)
     found = retrieval.top_k_exact(brief_queries(requests), trend_documents(read_table(spark, root, "trend_signals_raw")))
     built = prompts.prompt_trend(requests, found, "Propose three concept directions for this brief.")
-    rows = checked.join(built, "request_id")
-    answers = _answer_blocked(rows, factory, "brief_status")
-    out = checked.join(answers, "request_id").select("request_id", "brief_status", "prompt", "answer", "error")
+    out = _answers(checked, built, factory, "brief_status").select(
+        "request_id", "brief_status", "prompt", "answer", "error"
+    )
     return lake.overwrite(out, "agents", "trend_proposals")
 
 
@@ -146,12 +154,17 @@ def collection_review_flow(
     rows = _step(lake, rows.withColumn("brief", F.col("concept")),
                  prompts.trend_prompt(F.col("signal_texts"), "Propose a concept direction.\n"),
                  factory, "trend_answer")
-    rows = _step(lake, rows, F.concat(prompts.sustainability_prompt(), F.lit("Trend direction: "),
+    no_materials = F.when(F.coalesce(F.size("materials"), F.lit(0)) <= 0,
+                          F.lit(f"Note: {rules.STATUS_NOTES['missing_materials']}\n")).otherwise(F.lit(""))
+    rows = _step(lake, rows, F.concat(rules.material_facts(), no_materials, F.lit("Trend direction: "),
                                 F.coalesce(F.col("trend_answer"), F.lit("")), F.lit("\n")), factory,
                  "sustainability_answer")
     rows = rows.withColumn("forecast_summary", F.lit(f"portfolio demand: {demand} units")).withColumn(
         "inventory_summary", F.lit(f"stock on hand: {stock} units"))
-    rows = _step(lake, rows, F.concat(prompts.buyer_prompt(), F.lit("Sustainability assessment: "),
+    ratio = rules.demand_ratio(F.lit(demand).cast("double"), F.lit(stock).cast("double"))
+    risk = F.coalesce(F.concat(F.lit("Portfolio demand-to-inventory ratio: "), python_float_text(ratio),
+                               F.lit("\nRisk band: "), rules.risk_band(ratio), F.lit("\n")), F.lit(""))
+    rows = _step(lake, rows, F.concat(prompts.buyer_prompt(), risk, F.lit("Sustainability assessment: "),
                                 F.coalesce(F.col("sustainability_answer"), F.lit("")), F.lit("\n")), factory,
                  "buyer_answer")
     rows = _step(lake, rows, F.concat(prompts.storytelling_prompt(), F.lit("Buyer commentary: "),
