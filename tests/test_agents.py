@@ -21,11 +21,12 @@ class Picky:
 
 
 def test_failing_prompt_becomes_one_error_row(spark):
-    df = spark.createDataFrame([("a", "hello"), ("b", "boom"), ("c", "world")], "request_id string, prompt string")
+    df = spark.createDataFrame([("a", "hello"), ("b", "boom"), ("c", "world"), ("d", None)], "request_id string, prompt string")
     rows = {r.request_id: r for r in models.model_apply(df.repartition(1), Picky).collect()}
     assert rows["a"].answer == "HELLO" and rows["a"].error is None
     assert rows["b"].answer is None and "refused" in rows["b"].error
     assert rows["c"].answer == "WORLD"
+    assert rows["d"].answer is None and rows["d"].error == "no prompt"
 
 
 def test_draft_model_is_deterministic(spark):

@@ -57,3 +57,10 @@ def test_decision_log_only_grows(spark, sf0001, lake):
     clean = lake.read("gold", "decisions")
     bad = clean.filter(F.col("comment").rlike("[\\r\\n\\x00]") | (F.length("comment") > 2000)).count()
     assert bad == 0
+
+
+def test_damaged_version_log_is_an_error_not_an_absent_table(spark, lake, tmp_path):
+    lake.overwrite(spark.range(3), "gold", "t")
+    (tmp_path / "lake/gold/t/_log/part-damaged.parquet").write_bytes(b"not parquet, made up for the test")
+    with pytest.raises(Exception, match="part-damaged"):
+        lake.overwrite(spark.range(5), "gold", "t")

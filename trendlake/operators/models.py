@@ -75,15 +75,18 @@ def model_apply(
     id_col: str = "request_id",
     prompt_col: str = "prompt",
 ) -> DataFrame:
-    """``(request_id, prompt, answer, error)`` for every prompt row."""
+    """``(request_id, prompt, answer, error)`` for every prompt row; a NULL prompt is an error."""
     rows = prompts.select(F.col(id_col).alias("request_id"), F.col(prompt_col).alias("prompt"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
         for b in batches:
-            answers, errors = _answer(model, b["prompt"].tolist())
-            yield pd.DataFrame(
-                {"request_id": b["request_id"], "prompt": b["prompt"], "answer": answers, "error": errors}
-            )
+            given = b["prompt"].notna()
+            b = b.assign(answer=None, error=None)
+            b.loc[~given, "error"] = "no prompt"
+            if given.any():
+                answers, errors = _answer(model, b.loc[given, "prompt"].tolist())
+                b.loc[given, "answer"], b.loc[given, "error"] = answers, errors
+            yield b
 
     return rows.mapInPandas(run, ANSWER_SCHEMA)

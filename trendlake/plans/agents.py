@@ -56,7 +56,7 @@ def request_prompts(requests: DataFrame, signals_raw: DataFrame, instruction: st
 def model_apply(spark: SparkSession, root: str, factory: models.ModelFactory = models.draft_model) -> DataFrame:
     """Every request's prompt run through the text model, with an answer or an error per row.
 
-    Requests for an unknown agent have no prompt and get the model's error for that.
+    Requests for an unknown agent have no prompt, which is their error.
     """
     requests = read_table(spark, root, "agent_requests")
     return models.model_apply(request_prompts(requests, read_table(spark, root, "trend_signals_raw")), factory)

@@ -82,10 +82,8 @@ class Lake:
         path = self._log(layer, name)
         if not path_exists(self.spark, path):
             return None
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        # With a stated schema a log without entries reads as empty, and a damaged one fails.
+        return self.spark.read.schema("version bigint, path string, committed_at timestamp").parquet(path)
 
     def current_path(self, layer: str, name: str) -> str | None:
         """Path of the newest committed version of a snapshot table, or None."""
