@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -29,8 +30,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-#: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 250_000
+#: Words, and pieces of words, whose ids a worker remembers before it starts anew (about 150 bytes each).
+CACHED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -45,10 +46,33 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._model = self._tokenizer.model
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids as 4-byte numbers."""
+        """Each word's ids as 4-byte numbers.
+
+        Many words share pieces, such as a stem with other punctuation or capitals, so the words
+        are split together and the model sees only new pieces. The tokenizer takes words one by
+        one where a word holds an added token or white space beyond ASCII.
+        """
+        raw = b" ".join(words).decode()
+        text = self._normalize(raw)
+        if not any(t in raw or t in text for t in self._added):
+            pieces, spans = zip(*self._split(text), strict=True)
+            begins, ends = np.array(spans).T
+            first = np.flatnonzero(np.r_[True, begins[1:] > ends[:-1]]).tolist()
+            if len(first) == len(words):
+                if len(self._pieces) > CACHED_WORDS:
+                    self._pieces.clear()
+                for p in set(pieces).difference(self._pieces):
+                    self._pieces[p] = array("i", [t.id for t in self._model.tokenize(p)]).tobytes()
+                ids = list(map(self._pieces.__getitem__, pieces))
+                return [b"".join(ids[a:b]) for a, b in zip(first, [*first[1:], len(ids)], strict=True)]
         found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [np.array(e.ids, np.int32).tobytes() for e in found]
 
