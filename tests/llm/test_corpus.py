@@ -129,6 +129,14 @@ def test_changed_numbers_and_names_are_still_found(spark, nothing):
     assert decontaminate.find_contaminated(nothing, bench).count() == 0
 
 
+def test_questions_of_one_template_are_each_looked_for(spark):
+    # Made-up questions that differ only in which numbers are equal.
+    ask = "Every day Tom buys {} red apples at the old market and gives {} of them away to his friends."
+    bench = spark.createDataFrame([(1, ask.format(3, 3)), (2, ask.format(3, 4)), (3, ask.format(5, 6))], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "Some text. " + ask.format(3, 4))], "doc_id bigint, text string")
+    assert [(r.doc_id, r.item_ids) for r in decontaminate.find_contaminated(docs, bench).collect()] == [(1, [2])]
+
+
 def test_mixing_stays_within_one_block():
     weights = {"a": 5, "b": 3, "c": 1, None: 1}
     rows = mixing.phases({"a": 500, "b": 300, "c": 100, None: 100}, weights)

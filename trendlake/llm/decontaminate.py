@@ -26,6 +26,7 @@ UNITS = (
     "dollar euros euro cents percent degrees meters metres kilometers kilometres litres liters"
 ).split()
 
+PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 NUMBER = r"^[(\[$€£+-]*\d[\d.,:/]*\d*%?[)\].,;:!?]*$"
 _EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
@@ -55,21 +56,35 @@ def _windows(text: Column) -> Column:
     return let(words(text), lambda w: let(_template(w), lambda t: window_hashes(t, WINDOW_WORDS)))
 
 
-def _consistent(item: Column, doc_words: Column, doc_template: Column) -> Column:
+def _slots(w: Column, template: Column) -> Column:
+    """Where a question has placeholders, and for each the first place with the same value."""
+    values = F.transform(template, lambda t, i: F.when(t.isin(*PLACEHOLDERS), F.regexp_replace(F.get(w, i), _EDGES, "")))
+    return let(
+        values,
+        lambda v: F.filter(
+            F.transform(v, lambda x, i: F.struct(i.alias("at"), F.array_position(v, x).alias("same"))),
+            lambda s: s["same"].isNotNull(),
+        ),
+    )
+
+
+def _consistent(slots: Column, template: Column, shift: Column, doc_words: Column, doc_template: Column) -> Column:
     """Whether each value in the question's slots stands for one value in the document."""
-    slots = F.filter(
+    pairs = F.filter(
         F.transform(
-            item["template"],
-            lambda t, i: F.struct(
-                ((t.isin("<number>", "<name>", "<unit>")) & (t == F.get(doc_template, i + item["shift"]))).alias("on"),
-                F.regexp_replace(F.get(item["words"], i), _EDGES, "").alias("item"),
-                F.regexp_replace(F.get(doc_words, i + item["shift"]), _EDGES, "").alias("doc"),
+            slots,
+            lambda s: F.struct(
+                s["same"].alias("item"),
+                F.when(
+                    F.get(template, s["at"]) == F.get(doc_template, s["at"] + shift),
+                    F.regexp_replace(F.get(doc_words, s["at"] + shift), _EDGES, ""),
+                ).alias("doc"),
             ),
         ),
-        lambda s: s["on"],
+        lambda s: s["doc"].isNotNull(),
     )
     return let(
-        slots,
+        pairs,
         lambda s: F.size(F.array_distinct(s)) == F.size(F.array_distinct(F.transform(s, lambda x: x["item"]))),
     )
 
@@ -85,17 +100,18 @@ def find_contaminated(
 ) -> DataFrame:
     """``doc_id, item_ids, shares`` for each document that holds a benchmark question.
 
-    Questions with equal templates are reported by their smallest id. Questions without words
-    are skipped; those shorter than a window match only documents of exactly those words. Rows
+    Questions with equal templates that also repeat their values in the same places are reported
+    by their smallest id. Questions without words are skipped; those shorter than a window match only documents of exactly those words. Rows
     that share a document id are judged together; documents with a null id are not judged.
     """
     items = (
         benchmark.select(F.col(item_column).alias("item_id"), words(F.col(item_text)).alias("words"))
         .filter(F.size("words") > 0)
         .withColumn("template", let(F.col("words"), _template))
+        .groupBy("template", _slots(F.col("words"), F.col("template")).alias("slots"))
+        .agg(F.min("item_id").alias("item_id"))
         .groupBy("template")
-        .agg(F.min_by(F.struct("item_id", "words"), F.struct("item_id", "words")).alias("first"))
-        .select("first.item_id", "first.words", "template")
+        .agg(F.collect_list(F.struct("item_id", "slots")).alias("questions"))
         .withColumn("item", F.xxhash64("template"))
     )
     items = stored(items, "benchmark-templates")
@@ -123,11 +139,15 @@ def find_contaminated(
     listed = (
         held.join(items, "item")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "share", "shift", "words", "template"))).alias("items"))
+        .agg(F.collect_list(F.struct("share", "shift", "template", "questions")).alias("items"))
     )
 
     def agreeing(w: Column) -> Column:
-        return let(_template(w), lambda t: F.filter(F.col("items"), lambda x: _consistent(x, w, t)))
+        def questions(x: Column, t: Column) -> Column:
+            held = F.filter(x["questions"], lambda q: _consistent(q["slots"], x["template"], x["shift"], w, t))
+            return F.transform(held, lambda q: F.struct(q["item_id"].alias("item_id"), x["share"].alias("share")))
+
+        return let(_template(w), lambda t: F.sort_array(F.flatten(F.transform(F.col("items"), lambda x: questions(x, t)))))
 
     return (
         docs.join(stored(listed, "benchmark-questions"), "doc_id")
