@@ -137,6 +137,17 @@ def test_questions_of_one_template_are_each_looked_for(spark):
     assert [(r.doc_id, r.item_ids) for r in decontaminate.find_contaminated(docs, bench).collect()] == [(1, [2])]
 
 
+def test_every_place_of_a_question_is_looked_at(spark):
+    # Made-up question, first with values that don't agree, then as it is or with a word added.
+    ask = "Every day Tom buys {} red apples at the old market and gives {} of them {}away to his friends."
+    bench = spark.createDataFrame([(1, ask.format(3, 3, ""))], "item_id bigint, text string")
+    other = ask.format(5, 6, "")
+    bodies = [f"{other} {ask.format(3, 3, '')}", f"{other} {_words(9, 70)} {other} {ask.format(3, 3, 'right ')}", f"{other} {other}"]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in decontaminate.find_contaminated(docs, bench, share=0.6).collect()) == [0, 1]
+    assert [r.doc_id for r in decontaminate.find_contaminated(docs, bench).collect()][:1] == [0]
+
+
 def test_mixing_stays_within_one_block():
     weights = {"a": 5, "b": 3, "c": 1, None: 1}
     rows = mixing.phases({"a": 500, "b": 300, "c": 100, None: 100}, weights)

@@ -89,6 +89,42 @@ def _consistent(slots: Column, template: Column, shift: Column, doc_words: Colum
     )
 
 
+def _alignments(likely: DataFrame, places: DataFrame, share: float) -> DataFrame:
+    """``doc_id, item, share, shifts``: the places in each document where a question may stand.
+
+    A copy's words may have moved by up to half the question's length through edits. So places
+    are grouped in overlapping stretches of that reach, and the best place of each stretch that
+    holds enough of the question counts, as does every place that holds enough by itself. Where
+    the parts of a question lie further apart, the place where most of them first occur counts.
+    """
+    pair = ["doc_id", "item"]
+    hits = (
+        likely.select(*pair, "n_places", F.explode("hits").alias("hit"))
+        .select(*pair, "n_places", "hit.window", "hit.pos")
+        .join(places, ["item", "window"])
+        .withColumn("shift", F.col("pos") - F.col("at"))
+    )
+    first = hits.groupBy(*pair, "window").agg(F.min("shift").alias("shift"))
+    first = first.groupBy(*pair).agg(F.mode("shift", True).alias("shift"))
+    enough = F.col("n_places") * share
+    whole = hits.groupBy(*pair, "shift", "n_places").agg(F.count_distinct("at").alias("n")).filter(F.col("n") >= enough)
+    reach = F.greatest(F.floor(F.col("n_places") / 2), F.lit(1))
+    stretch = F.floor(F.col("shift") / reach)
+    near = (
+        hits.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+        .groupBy(*pair, "stretch", "n_places")
+        .agg(
+            F.size(F.collect_set("at")).alias("n_at"),
+            F.size(F.collect_set("pos")).alias("n_pos"),
+            F.mode("shift", True).alias("shift"),
+        )
+        .filter(F.least("n_at", "n_pos") >= enough)
+    )
+    shifts = first.union(whole.select(*pair, "shift")).union(near.select(*pair, "shift"))
+    shifts = shifts.groupBy(*pair).agg(F.collect_set("shift").alias("shifts"))
+    return likely.select(*pair, "share").join(shifts, pair)
+
+
 def find_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -101,8 +137,9 @@ def find_contaminated(
     """``doc_id, item_ids, shares`` for each document that holds a benchmark question.
 
     Questions with equal templates that also repeat their values in the same places are reported
-    by their smallest id. Questions without words are skipped; those shorter than a window match only documents of exactly those words. Rows
-    that share a document id are judged together; documents with a null id are not judged.
+    by their smallest id. Questions without words are skipped; those shorter than a window match
+    only documents of exactly those words. Rows that share a document id are judged together;
+    documents with a null id are not judged.
     """
     items = (
         benchmark.select(F.col(item_column).alias("item_id"), words(F.col(item_text)).alias("words"))
@@ -119,32 +156,38 @@ def find_contaminated(
         items.select("item", F.posexplode(let(F.col("template"), lambda t: window_hashes(t, WINDOW_WORDS))).alias("at", "window")),
         "benchmark-windows",
     )
-    sizes = places.groupBy("item").agg(F.count_distinct("window").alias("n_windows"))
-    side = F.broadcast(places) if places.count() <= BROADCAST_WINDOWS else places
+    sizes = places.groupBy("item").agg(F.count_distinct("window").alias("n_windows"), F.count("*").alias("n_places"))
+    windows = places.select("item", "window").distinct()
+    small = places.count() <= BROADCAST_WINDOWS
+    side, sizes = (F.broadcast(windows), F.broadcast(sizes)) if small else (windows, sizes)
 
     docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
     seen = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("pos", "window")).join(side, "window")
-    # One row per question window keeps repeats in a document from adding up.
-    matches = seen.groupBy("doc_id", "item", "window").agg(F.min(F.col("pos") - F.col("at")).alias("shift"))
-    held = (
-        matches.groupBy("doc_id", "item")
-        .agg(F.count("*").alias("n_matched"), F.mode("shift", True).alias("shift"))
-        .join(F.broadcast(sizes) if side is not places else sizes, "item")
+    likely = (
+        seen.groupBy("doc_id", "item")
+        .agg(F.collect_set(F.struct("window", "pos")).alias("hits"))
+        # Each question window counts once, however often a document repeats it.
+        .withColumn("n_matched", F.size(F.array_distinct(F.transform("hits", lambda h: h["window"]))))
+        .join(sizes, "item")
         .withColumn("share", F.col("n_matched") / F.col("n_windows"))
         .filter(F.col("share") >= share)
-        .select("doc_id", "item", "shift", "share")
+        .select("doc_id", "item", "share", "n_places", "hits")
     )
+    held = _alignments(stored(likely, "benchmark-hits"), places, share)
     # The written table has a known size, so that few matches are broadcast to the texts.
     held = stored(held, "benchmark-matches")
     listed = (
         held.join(items, "item")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("share", "shift", "template", "questions")).alias("items"))
+        .agg(F.collect_list(F.struct("share", "shifts", "template", "questions")).alias("items"))
     )
 
     def agreeing(w: Column) -> Column:
         def questions(x: Column, t: Column) -> Column:
-            held = F.filter(x["questions"], lambda q: _consistent(q["slots"], x["template"], x["shift"], w, t))
+            held = F.filter(
+                x["questions"],
+                lambda q: F.exists(x["shifts"], lambda shift: _consistent(q["slots"], x["template"], shift, w, t)),
+            )
             return F.transform(held, lambda q: F.struct(q["item_id"].alias("item_id"), x["share"].alias("share")))
 
         return let(_template(w), lambda t: F.sort_array(F.flatten(F.transform(F.col("items"), lambda x: questions(x, t)))))
