@@ -117,6 +117,21 @@ def test_repeated_passages_like_brute_force(documents, nothing, texts):
     assert repeated_passages.remove_repeats(nothing).count() == suffix_array.repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_every_copy_within_a_document_is_found(spark, coalesce):
+    # Made-up texts: one passage many times in one document and once in two others.
+    passage = _words(1, 60)
+    many = " ".join(f"{passage} {_words(100 + k, 20)}" for k in range(25))
+    texts = [(1, many), (2, f"{_words(2, 30)} {passage} {_words(3, 30)}"), (3, f"{passage} {_words(4, 9)}"), (4, _words(5, 90))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        found = suffix_array.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    covered = {r.doc_id: {p.start + j for p in r.passages for j in range(p.n_words)} for r in found}
+    assert covered == {i: words for i, words in _covered(texts, earlier_only=False).items() if words}
+
+
 def test_changed_numbers_and_names_are_still_found(spark, nothing):
     # Made-up question, once with other values and once with values that don't agree.
     ask = "Every day {0} buys {1} red apples and gives {1} of them away, then {0} walks home for {1} hours to rest."

@@ -1,18 +1,19 @@
 """Repeated passages across documents, found with a sparse suffix array.
 
 Only suffixes at anchors are kept, about one in twenty words; equal passages have equal
-anchors. The kept suffixes are sorted by their words across the cluster, neighbours are
-compared, and each match is extended to the left and right. A second array sorted by the words
+anchors. The kept suffixes are sorted by their words across the cluster, each is compared with
+its nearest neighbours from other documents, and each match is extended to the left and right. A second array sorted by the words
 before the anchor finds matches whose longer part lies there. Matches of one document that
 touch are one passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,39 +84,87 @@ def _matches(one: tuple, two: tuple, passage: int) -> list[tuple]:
     return [(a[0], a[1], a[2] - left, size, b[0]) for a, b in ((one, two), (two, one))]
 
 
+def _edge_neighbours(edges: dict[int, list[tuple]], order: Iterable[int]) -> dict[int, list[tuple]]:
+    """For each partition, the nearest suffixes of two documents in those that come before it."""
+    near: list[tuple] = []
+    found = {}
+    for part in order:
+        found[part] = near
+        own = edges[part]
+        near = [*own, *(r for r in near if r[0] != own[0][0])][:2]
+    return found
+
+
 def _neighbour_matches(suffixes: DataFrame, order: list[str], passage: int) -> DataFrame:
-    """Matches between neighbours of the suffixes sorted by ``order``."""
+    """Matches of the suffixes sorted by ``order`` with their nearest of other documents.
+
+    A document's own copies can lie side by side, so each suffix is compared with the nearest one
+    before and after it that belongs to another document.
+    """
     kind = suffixes.schema["doc_id"].dataType.simpleString()
     match = ["doc_id", "version", "start", "n_words", "other_id"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, first = None, None
+        # ``run`` holds the newest suffixes of one document that still lack a later neighbour,
+        # ``head`` the partition's first ones, which lack an earlier neighbour.
+        first = first_other = last = other = None
+        run: list[tuple] = []
+        head: list[tuple] = []
         for batch in batches:
             found = []
             for row in batch[_SUFFIX].itertuples(index=False, name=None):
                 if last is None:
                     first = row
-                else:
-                    found += _matches(last, row, passage)
+                elif row[0] != last[0]:
+                    for one in run:
+                        found += _matches(one, row, passage)
+                    first_other = first_other or row
+                    other, run = last, []
+                elif other is not None:
+                    found += _matches(other, row, passage)
+                if run and run[-1][3] != row[3]:
+                    run = []
+                if first_other is None and row[3] == first[3]:
+                    head.append(row)
+                run.append(row)
                 last = row
-            yield pd.DataFrame(found, columns=match).assign(edge=None)
+            yield pd.DataFrame(found, columns=match).assign(part=None, side=None, edge=None)
         if last is not None:
-            yield pd.DataFrame({"edge": [dict(zip(_SUFFIX, r, strict=True)) for r in (first, last)]}).reindex(
-                columns=[*match, "edge"]
-            )
+            part = TaskContext.get().partitionId()
+            sides = {"first": [first, first_other], "last": [last, other], "head": head, "tail": run}
+            rows = [(part, side, dict(zip(_SUFFIX, r, strict=True))) for side, some in sides.items() for r in some if r]
+            yield pd.DataFrame(rows, columns=["part", "side", "edge"]).reindex(columns=[*match, "part", "side", "edge"])
 
     keys = ["words", *order, "doc_id", "version", "at"]
     ranged = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
     edge = f"struct<doc_id:{kind},version:bigint,at:int,words:binary,before:binary,after:binary>"
     schema = f"doc_id {kind}, version bigint, start int, n_words int, other_id {kind}"
-    found = stored(ranged.mapInPandas(compare, f"{schema}, edge {edge}"), "neighbour-matches")
-    # Neighbours in different partitions: two rows per partition, sorted and compared here.
-    edges = sorted(
-        (tuple(bytes(v) if isinstance(v, bytearray) else v for v in r["edge"]) for r in found.filter("edge is not null").collect()),
-        key=lambda r: [*(r[_SUFFIX.index(k)] for k in keys)],
-    )
-    across = [m for a, b in zip(edges, edges[1:], strict=False) for m in _matches(a, b, passage)]
-    return found.filter("edge is null").drop("edge").union(suffixes.sparkSession.createDataFrame(across, schema))
+    found = stored(ranged.mapInPandas(compare, f"{schema}, part int, side string, edge {edge}"), "neighbour-matches")
+
+    # Neighbours in different partitions: at most four rows per partition are gathered here.
+    sides: dict[str, dict[int, list[tuple]]] = {"first": {}, "last": {}}
+    for r in found.filter("side in ('first', 'last')").select("part", "side", "edge").collect():
+        row = tuple(bytes(v) if isinstance(v, bytearray) else v for v in r["edge"])
+        sides[r["side"]].setdefault(r["part"], []).append(row)
+    for part, rows in sides["first"].items():
+        rows.sort(key=lambda r: [r[_SUFFIX.index(k)] for k in keys])
+        sides["last"][part].sort(key=lambda r: [r[_SUFFIX.index(k)] for k in keys], reverse=True)
+    near = {
+        "head": _edge_neighbours(sides["last"], sorted(sides["last"])),
+        "tail": _edge_neighbours(sides["first"], sorted(sides["first"], reverse=True)),
+    }
+
+    def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = []
+            for part, side, *row in batch.itertuples(index=False, name=None):
+                other = next((r for r in near[side][part] if r[0] != row[0]), None)
+                if other:
+                    made += _matches(tuple(row), other, passage)
+            yield pd.DataFrame(made, columns=match)
+
+    loose = found.filter("side in ('head', 'tail')").select("part", "side", "edge.*")
+    return found.filter("side is null").select(*match).union(loose.mapInPandas(across, schema))
 
 
 def repeated_passages(
