@@ -177,6 +177,18 @@ def test_mixing_stays_within_one_block():
         assert all(abs(count[s] - w * (t + 1) / 10) < 1 for s, w in weights.items())
 
 
+@pytest.mark.parametrize("small", [3, 2000])
+def test_mixing_follows_exact_weights(small):
+    shares = {"large": 0.50037, **{f"s{i}": 0.49963 / small for i in range(small)}}
+    blocks = {s: int(20_000 * w) + 1 for s, w in shares.items()}
+    rows = mixing.phases(blocks, mixing.whole_weights(shares))
+    assert len(rows) > small
+    for s, first, last, weight, total, start, offsets in rows:
+        if start == 0:  # until the first source runs out
+            slots = [r // weight * total + offsets[r % weight] for r in range(last - first + 1)]
+            assert all(abs(k - shares[s] * t) < 1 and abs(k + 1 - shares[s] * (t + 1)) < 1 for k, t in enumerate(slots))
+
+
 def test_mixing_keeps_every_row(documents, nothing):
     placed = mixing.mix(documents, block_documents=2)
     assert placed.count() == documents.count() == placed.select("position").distinct().count()

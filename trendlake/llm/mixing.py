@@ -2,17 +2,20 @@
 
 Each source's documents are dealt into blocks. At weight ``a`` of ``M``, a source's block ``k``
 may start at slot ``(k-1)*M/a`` and is due at ``k*M/a``; taking the earliest deadline among the
-released blocks keeps every source within one block of its target at every point. The schedule
-repeats after ``M`` slots, so one period, worked out from the weights alone, places any number
-of blocks. When a source runs out, the rest go on in a new phase at their relative weights.
+released blocks keeps every source within one block of its target at every point. Weights are
+not rounded to a short period, as that error would grow with the number of blocks. When a source
+runs out, the rest go on in a new phase at their relative weights.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.columns import free_name, stored
@@ -20,32 +23,37 @@ from trendlake.operators.prefix import running_aggregate
 from trendlake.sources.lake import read_table
 
 BLOCK_DOCUMENTS = 32
-#: Weights are rounded to this many slots a period; more sources than slots get one slot each.
-PERIOD = 1000
+#: Weights become whole numbers of about this total, finer than the floats they come from.
+WHOLE = 1 << 62
 #: Exponent on a source's size for its default weight: below 1, small sources count for more.
 TEMPERATURE = 0.7
 _BUCKET_BITS = 12
 
 
-def whole_weights(weights: Mapping, period: int = PERIOD) -> dict:
-    """Weights as whole numbers of slots, at least 1 each, near ``period`` in total."""
+def whole_weights(weights: Mapping) -> dict:
+    """Weights as whole numbers, at least 1 each, near ``WHOLE`` in total."""
     total = sum(weights.values())
-    return {k: max(1, round(period * w / total)) for k, w in weights.items()}
+    return {k: max(1, round(WHOLE * (w / total))) for k, w in weights.items()}
 
 
-def one_period(weights: Mapping) -> list:
-    """The source of each slot in one period, by earliest deadline among released blocks."""
+def one_period(weights: Mapping, blocks: Mapping) -> list:
+    """The source of each slot, by earliest deadline among released blocks.
+
+    Ends after one period, or before it with the first source's last block.
+    """
     total = sum(weights.values())
     names = list(weights)
     coming = [(0, i, 1) for i in range(len(names))]
     ready: list = []
-    slots = []
-    for t in range(total):
-        while coming and coming[0][0] <= t:
+    slots: list = []
+    while len(slots) < total:
+        while coming and coming[0][0] <= len(slots):
             _, i, k = heapq.heappop(coming)
             heapq.heappush(ready, (-(-k * total // weights[names[i]]), i, k))
         _, i, k = heapq.heappop(ready)
         slots.append(names[i])
+        if k == blocks[names[i]]:
+            break
         if k < weights[names[i]]:
             heapq.heappush(coming, (k * total // weights[names[i]], i, k + 1))
     return slots
@@ -63,12 +71,14 @@ def phases(blocks: Mapping, weights: Mapping) -> list[tuple]:
     while left:
         active = {s: weights[s] for s in left}
         total = sum(active.values())
-        slots = one_period(active)
-        offsets: dict = {s: [] for s in active}
+        slots = one_period(active, left)
+        offsets: dict = {s: array("q") for s in active}
         for t, s in enumerate(slots):
             offsets[s].append(t)
         # The phase ends with the first source's last block.
-        end = min((n - 1) // active[s] * total + offsets[s][(n - 1) % active[s]] + 1 for s, n in left.items())
+        end = len(slots)
+        if end == total:
+            end = min((n - 1) // active[s] * total + offsets[s][(n - 1) % active[s]] + 1 for s, n in left.items())
         for s in active:
             taken = end // total * active[s] + sum(t < end % total for t in offsets[s])
             if taken:
@@ -80,6 +90,20 @@ def phases(blocks: Mapping, weights: Mapping) -> list[tuple]:
     return rows
 
 
+def _schedule(spark: SparkSession, plan: list[tuple], targets: Mapping) -> DataFrame:
+    """``from_source, at_block, slot, target_weight`` for each block of a plan."""
+    kinds = pa.schema(
+        [("from_source", pa.string()), ("at_block", pa.int64()), ("slot", pa.int64()), ("target_weight", pa.float64())]
+    )
+    parts = [kinds.empty_table()]
+    for source, first, last, weight, total, start, offsets in plan:
+        r = np.arange(last - first + 1)
+        slots = start + r // weight * total + np.asarray(offsets)[r % weight]
+        columns = [pa.repeat(pa.scalar(source, pa.string()), len(r)), r + first, slots, np.full(len(r), targets[source])]
+        parts.append(pa.table(columns, schema=kinds))
+    return stored(spark.createDataFrame(pa.concat_tables(parts)), "mix-schedule")
+
+
 def mix(
     documents: DataFrame,
     weights: Mapping | None = None,
@@ -95,8 +119,8 @@ def mix(
     that the default weights of all sources sum to 1. A null source is a source of its own.
     All rows are kept, repeated ones too.
 
-    The driver holds one row per source and one period's slots per phase, whatever the number
-    of documents.
+    The driver works out the slot of each block, so it holds a few numbers per ``block_documents``
+    documents.
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(source).cast("string").alias("source"))
     counts = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
@@ -107,18 +131,8 @@ def mix(
         raise ValueError(f"weights must be positive: {unusable}")
     slots = whole_weights(shares) if shares else {}
     plan = phases({s: -(-n // block_documents) for s, n in counts.items()}, slots)
-    schedule = documents.sparkSession.createDataFrame(
-        plan,
-        "source string, first bigint, last bigint, weight bigint, total bigint, start bigint, offsets array<bigint>",
-    )
-    whole = float(sum(shares.values())) or 1.0
-    schedule = schedule.groupBy(F.col("source").alias("from_source")).agg(
-        F.collect_list(F.struct("first", "last", "weight", "total", "start", "offsets")).alias("phases")
-    )
-    targets = documents.sparkSession.createDataFrame(
-        [(s, w / whole) for s, w in shares.items()], "from_source string, target_weight double"
-    )
-    schedule = schedule.join(targets, schedule["from_source"].eqNullSafe(targets["from_source"])).drop(targets["from_source"])
+    whole = sum(shares.values())
+    schedule = _schedule(documents.sparkSession, plan, {s: w / whole for s, w in shares.items()})
 
     # Documents are numbered within their source in hashed order, bucket by bucket, so that a
     # source of any size is spread over many tasks.
@@ -134,16 +148,9 @@ def mix(
         inclusive=False,
     )
     placed = numbered.withColumn("block", F.floor(F.col("n") / block_documents)).join(
-        F.broadcast(schedule), F.col("source").eqNullSafe(F.col("from_source"))
-    )
-    phase = F.get(F.filter("phases", lambda p: F.col("block").between(p["first"], p["last"])), F.lit(0))
-    placed = placed.withColumn("p", phase).withColumn("r", F.col("block") - F.col("p.first"))
-    slot: Column = (
-        F.col("p.start")
-        + F.floor(F.col("r") / F.col("p.weight")) * F.col("p.total")
-        + F.get(F.col("p.offsets"), (F.col("r") % F.col("p.weight")).cast("int"))
+        schedule, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("block") == F.col("at_block"))
     )
-    return placed.withColumn("slot", slot).select(
+    return placed.select(
         "doc_id",
         "source",
         "target_weight",
