@@ -231,6 +231,21 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "a<br>b", "<" * 1000)][:4] == ["", "", "", "a b"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='content-sidebar-wrap'>{}</div>", "<div class='content has-sidebar'>{}</div>", "<div class='content sidebar'>{}</div>",
+        "<article class='post category-social'>{}</article>", "<div class='sidebar'><main>{}</main></div>",
+        "<div class='header-fixed'><article>{}</article></div>",
+    ],
+)
+def test_wrappers_named_after_other_parts_keep_the_article(wrapper):
+    # A made-up page whose article lies in an element with a misleading class.
+    body = "This is the body of the article and it is long enough for a decision on what it has to say."
+    beside = "<div class='ad'>This is an advert and it is as long as the article is, so that it could be taken for it.</div>"
+    assert html_text.main_text(f"<body>{beside}{wrapper.format(f'<p>{body}</p>{beside}')}</body>") == body
+
+
 @needs_tokenizers
 def test_token_files_round_trip(spark, documents, nothing, tmp_path):
     from tokenizers import Tokenizer

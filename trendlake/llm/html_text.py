@@ -1,7 +1,8 @@
 """Main text of web pages, by two passes of block rules.
 
-A page is cut into text blocks. Parts that their markup names as navigation, adverts, forms,
-comments and the like go at once. The first pass then judges the rest by length, link density
+A page is cut into text blocks. Navigation, forms, hidden parts and the like go at once. A class,
+id or role that names adverts, comments or a sidebar may also stand on a wrapper around the
+article, so such parts go only if what they hold does not speak for them. The first pass then judges the rest by length, link density
 and stop-word density; short blocks stay undecided. The second pass gives each undecided block
 the label of its nearest decided neighbour in the same part of the page.
 """
@@ -57,10 +58,28 @@ class _Block:
     part: int
     text: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
+    named: int = 0
+
+
+@dataclass
+class _Named:
+    """An element whose class, id or role has a word for something beside the article."""
+
+    parent: int
+    #: Whether a name begins with such a word, as "sidebar-left" does and "has-sidebar" does not.
+    begins: bool = False
+    #: Whether its names hold other words too.
+    mixed: bool = False
+    main: bool = False
+    article: bool = False
+    chars: int = 0
+    linked: int = 0
+    words: int = 0
+    stop: int = 0
 
 
 def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's tag, class, id or role names it as something beside the article."""
+    """Whether an element's tag, or its being hidden, rules it out as part of the article."""
     if tag in _CHROME_TAGS or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body"):
@@ -69,28 +88,38 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
-        elif tag != "main" and _CHROME_WORDS.intersection(re.split(r"[^a-z]+", value)):
-            # An article's own header holds its heading.
-            if not (in_article and tag in ("header", "h1")):
-                return True
+        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+            return True
     return False
 
 
-def _blocks(page: str) -> list[_Block]:
-    """The page's text blocks in order, without parts that their markup rules out."""
+def _name(tag: str, attributes: str, in_article: bool, parent: int) -> _Named | None:
+    """What an element's class, id and role say, if they have a word for something else."""
+    # An article's own header holds its heading.
+    if not attributes or tag in ("html", "body", "main") or (in_article and tag in ("header", "h1")):
+        return None
+    values = [v.strip("\"'").lower() for n, v in _HINTS.findall(attributes) if n.lower() in ("class", "id", "role")]
+    names = [[w for w in re.split(r"[^a-z]+", n) if w] for v in values for n in v.split()]
+    if not any(_CHROME_WORDS.intersection(n) for n in names):
+        return None
+    return _Named(parent, any(n and n[0] in _CHROME_WORDS for n in names), any(not _CHROME_WORDS.issuperset(n) for n in names))
+
+
+def _blocks(page: str) -> tuple[list[_Block], list[_Named]]:
+    """The page's text blocks in order, without parts that their tags rule out, and named parts."""
     found: list[_Block] = []
-    # Open elements: tag, whether it begins a dropped part, whether it begins an article.
-    stack: list[tuple[str, bool, bool]] = []
-    dropped = articles = links = part = 0
+    # The first stands for the page itself.
+    parts = [_Named(0)]
+    # Open elements: tag, whether it begins a dropped part, whether it begins an article, and the
+    # named part around it.
+    stack: list[tuple[str, bool, bool, int]] = []
+    dropped = articles = links = part = named = 0
     block = _Block(part)
 
     def close(count: int) -> None:
-        nonlocal dropped, articles, part
+        nonlocal dropped, articles, part, named
         for _ in range(count):
-            _, chrome, article = stack.pop()
+            _, chrome, article, named = stack.pop()
             dropped -= chrome
             articles -= article
             part += article
@@ -99,7 +128,7 @@ def _blocks(page: str) -> list[_Block]:
         nonlocal block
         if block.text:
             found.append(block)
-        block = _Block(part)
+        block = _Block(part, named=named)
 
     at = 0
     for m in _TOKEN.finditer(page):
@@ -122,7 +151,7 @@ def _blocks(page: str) -> list[_Block]:
             continue
         links = 0
         if m[2]:
-            for depth, (name, _, _) in enumerate(reversed(stack), 1):
+            for depth, (name, *_) in enumerate(reversed(stack), 1):
                 if name == tag:
                     end_block()
                     close(depth)
@@ -139,7 +168,7 @@ def _blocks(page: str) -> list[_Block]:
             close(1)
         ends = _OPTIONAL.get(tag)
         if ends:
-            for depth, (name, _, _) in enumerate(reversed(stack), 1):
+            for depth, (name, *_) in enumerate(reversed(stack), 1):
                 if name in ends:
                     close(depth)
                     break
@@ -151,33 +180,89 @@ def _blocks(page: str) -> list[_Block]:
             while stack and dropped and (stack[-1][0] in _CHROME_TAGS or stack[-1][0] in ("ul", "li", "header")):
                 close(1)
         chrome = _is_chrome(tag, m[4], articles > 0)
-        article = tag in ("article", "main") and not chrome
+        around = named
+        own = None if chrome or dropped else _name(tag, m[4], articles > 0, named)
+        if own:
+            parts.append(own)
+            named = len(parts) - 1
+        article = tag in ("article", "main") and not chrome and not (own and own.begins)
+        if article and not dropped:
+            parts[named].article = True
+            parts[named].main |= tag == "main"
         part += article
         dropped += chrome
         articles += article
-        stack.append((tag, chrome, article))
-        block = _Block(part)
+        stack.append((tag, chrome, article, around))
+        block = _Block(part, named=named)
     if at < len(page) and not dropped:
         block.text.append(page[at:])
         if links:
             block.linked.append(page[at:])
     end_block()
-    return found
+    return found, parts
 
 
 def _squeeze(pieces: list[str]) -> str:
     return " ".join(html.unescape("".join(pieces)).split())
 
 
+def _stop_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?\"'()%$&*#") in _STOP for w in words)
+
+
+def _judge(chars: int, linked: int, words: int, stop: int) -> bool | None:
+    if linked > LINK_DENSITY * chars:
+        return False
+    return True if chars >= LONG_CHARS and stop >= STOP_DENSITY * words else None
+
+
 def _label(text: str, linked: str) -> bool | None:
     """True for main text, False for boilerplate, None if the block is too short to tell."""
-    if len(linked) > LINK_DENSITY * len(text):
-        return False
-    if len(text) < LONG_CHARS:
-        return None
-    words = text.lower().split()
-    stop = sum(w.strip(".,;:!?\"'()%$&*#") in _STOP for w in words)
-    return True if stop >= STOP_DENSITY * len(words) else None
+    words = text.lower().split() if len(text) >= LONG_CHARS else []
+    return _judge(len(text), len(linked), len(words), _stop_words(words))
+
+
+def _without_named(blocks: list[tuple[_Block, str, str]], parts: list[_Named]) -> list[tuple[_Block, str, str]]:
+    """The blocks outside those named parts that are not the article or around it.
+
+    A part stays if it holds the main element or the page's only articles. Otherwise one whose
+    name begins with a word for something else goes, and one that only mentions such a word goes
+    if its text as a whole is not main text. If no main text is left, parts with other names
+    besides come back.
+    """
+    if len(parts) == 1:
+        return blocks
+    for block, text, linked in blocks:
+        if block.named:
+            p, words = parts[block.named], text.lower().split()
+            p.chars, p.linked = p.chars + len(text), p.linked + len(linked)
+            p.words, p.stop = p.words + len(words), p.stop + _stop_words(words)
+    inside = [False]
+    for p in parts[1:]:
+        inside.append(p.begins or inside[p.parent])
+    outside = any(p.article and not i for p, i in zip(parts, inside, strict=True))
+    for p in reversed(parts[1:]):
+        above = parts[p.parent]
+        above.main, above.article = above.main or p.main, above.article or p.article
+        above.chars, above.linked = above.chars + p.chars, above.linked + p.linked
+        above.words, above.stop = above.words + p.words, above.stop + p.stop
+
+    left = blocks
+    for strict in (True, False):
+        gone = [False]
+        for p in parts[1:]:
+            good = _judge(p.chars, p.linked, p.words, p.stop) is True
+            if p.begins:
+                stays = p.main or (p.article and not outside) or (not strict and p.mixed and good)
+            else:
+                stays = p.article or good
+            gone.append(gone[p.parent] or not stays)
+        kept = [b for b in blocks if not gone[b[0].named]]
+        if strict or len(kept) > len(left):
+            left = kept
+        if any(_label(text, linked) for _, text, linked in left):
+            break
+    return left
 
 
 def main_text(page: str | None) -> str:
@@ -188,7 +273,9 @@ def main_text(page: str | None) -> str:
     """
     if not page:
         return ""
-    blocks = [(b.part, t, _squeeze(b.linked)) for b in _blocks(page) if (t := _squeeze(b.text))]
+    found, parts = _blocks(page)
+    texts = [(b, t, _squeeze(b.linked)) for b in found if (t := _squeeze(b.text))]
+    blocks = [(b.part, t, linked) for b, t, linked in _without_named(texts, parts)]
     labels = [_label(t, linked) for _, t, linked in blocks]
     n = len(blocks)
     near: list[tuple[int, bool] | None] = [None] * n
