@@ -14,6 +14,19 @@ SCHEMA = "decision_id string, collection_id string, decision_type string, decide
 BASE = datetime(2026, 1, 5, tzinfo=timezone.utc)
 
 
+def replay_stage(decision_types: list[str | None], start: int = 0) -> int:
+    """Plain fold of an ordered list of decision types."""
+    stage = start
+    for kind in decision_types:
+        if stage == workflow.FINAL_STAGE:
+            break
+        if kind == workflow.APPROVE:
+            stage += 1
+        elif kind == workflow.ESCALATE:
+            stage = 0
+    return stage
+
+
 def log(spark, collections):
     """A decision log made up for the test from (minutes, decision type) steps per collection."""
     rows = []
@@ -27,7 +40,7 @@ def log(spark, collections):
 
 def fold(steps):
     ordered = sorted(steps, key=lambda s: (s[0], s[2]))
-    return workflow.replay_stage([k for _, k, _ in ordered])
+    return replay_stage([k for _, k, _ in ordered])
 
 
 def test_examples(spark):

@@ -14,11 +14,11 @@ so a collection holding a large share of the log is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators import prefix
+from trendlake.sources.lake import materialize
 
 STAGES = (
     (0, "awaiting_designer_submission"),
@@ -113,12 +113,12 @@ def approval_stage_timeline(decisions: DataFrame, bucket_unit: str = "hour") ->
     d = distinct_decisions(decisions, bucket_unit).select(
         "decision_id", KEY, "decided_at", "decision_type", "_bucket"
     )
-    # Each pass reads its input twice (rows and bucket totals); keeping each pass's output
+    # Each pass reads its input twice (rows and bucket totals); storing each pass's output
     # stops the next pass from expanding the whole history again.
-    d = running_aggregate(d, _is(APPROVE), "_a", bucket_unit=bucket_unit).persist(StorageLevel.MEMORY_AND_DISK)
+    d = materialize(running_aggregate(d, _is(APPROVE), "_a", bucket_unit=bucket_unit))
     at_escalation = F.when(F.col("decision_type") == ESCALATE, F.col("_a")).otherwise(0)
-    d = running_aggregate(d, at_escalation, "_l_before", how="max", inclusive=False,
-                          bucket_unit=bucket_unit).persist(StorageLevel.MEMORY_AND_DISK)
+    d = materialize(running_aggregate(d, at_escalation, "_l_before", how="max", inclusive=False,
+                                      bucket_unit=bucket_unit))
     a_before = F.col("_a") - _is(APPROVE)
     l_after = F.greatest(F.col("_l_before"), at_escalation)
     d = d.withColumn("_n_before", a_before - F.col("_l_before")).withColumn(
@@ -162,14 +162,22 @@ def approval_stage_entries(timeline: DataFrame) -> DataFrame:
     )
 
 
-def replay_stage(decision_types: list[str | None], start: int = 0) -> int:
-    """Plain fold of an ordered list of decision types; the definition the replay follows."""
-    stage = start
-    for kind in decision_types:
-        if stage == FINAL_STAGE:
-            break
-        if kind == APPROVE:
-            stage += 1
-        elif kind == ESCALATE:
-            stage = 0
-    return stage
+def stage_moves(decisions: Column) -> Column:
+    """The stage that a series of decisions leads to, from each stage it could start at.
+
+    ``decisions`` is an array of structs with a ``decision_type``, in replay order. Series put one
+    after the other lead to ``later[earlier[start]]``.
+    """
+
+    def step(stage: Column, decision: Column) -> Column:
+        kind = decision["decision_type"]
+        return (
+            F.when(stage == FINAL_STAGE, stage).when(kind == APPROVE, stage + 1).when(kind == ESCALATE, F.lit(0)).otherwise(stage)
+        )
+
+    return F.array(*[F.aggregate(decisions, F.lit(start), step) for start, _ in STAGES])
+
+
+def stage_after(moves: Column) -> Column:
+    """The stage that follows from an array of ``stage_moves`` in time order, from the first stage on."""
+    return F.aggregate(moves, F.lit(0), lambda stage, m: F.get(m, stage))

@@ -1,26 +1,21 @@
 """Approval stages kept up to date as decisions stream in.
 
-State per collection is its distinct decisions (time, id, type). Each micro-batch merges
-the new decisions, skipping ids already applied, and replays the collection in
-(decided_at, decision_id) order. A decision arriving late therefore takes its place in time
-order, a retried append is applied once, and an exported collection stays exported unless a
-late decision dated before its export changes the replay. The state is checkpointed, so a
-restarted query resumes without re-applying anything. State grows with the number of
-decisions of a collection, not with the log; a lateness horizon bounds it further.
+State is kept per collection and hour: the hour's distinct decisions, from which follows a move,
+the stage that the hour leads to from each stage it could start at. A decision that arrives late
+changes only the move of its own hour, a retried append changes nothing, and a busy collection
+spreads over as many keys as it has hours. Readers apply a collection's moves in time order.
+
+With ``lateness`` the hours that lie further back than that drop their state. Their moves stay in
+the output, and even later decisions are left out, as the query's progress reports say.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trendlake.operators.workflow import STAGES, replay_stage
+from trendlake.operators.workflow import KEY, ORDER, stage_after, stage_moves, stage_name
 from trendlake.streaming.sinks import append_updates, current_state, run_available
 
 DECISION_SCHEMA = T.StructType(
@@ -33,61 +28,14 @@ DECISION_SCHEMA = T.StructType(
         T.StructField("decided_at", T.TimestampType()),
     ]
 )
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("collection_id", T.StringType()),
-        T.StructField("stage", T.IntegerType()),
-        T.StructField("stage_name", T.StringType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("decisions", T.StringType())])
-STAGE_NAMES = dict(STAGES)
-
-
-def stage_updater(lateness_micros: int | None = None):
-    """The per-collection state function.
-
-    State is ``{"base": stage, "cut": time, "tail": [[time, id, type], ...]}``. Without a
-    lateness horizon every decision stays in the tail and the replay is exact. With one,
-    decisions older than the newest decision time minus the horizon are folded into the base
-    stage and dropped, so state holds only the horizon's decisions; a decision (or a retried
-    copy) arriving after its place was folded is applied after the base, not in time order.
-    """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {"base": 0, "cut": None, "tail": []}
-        applied = {d[1] for d in st["tail"]}
-        for b in batches:
-            for ts, did, kind in zip(b["_t"], b["decision_id"], b["decision_type"]):
-                if did not in applied:
-                    applied.add(did)
-                    st["tail"].append([int(ts), did, None if pd.isna(kind) else kind])
-        st["tail"].sort(key=lambda d: (d[0], d[1]))
-        if lateness_micros is not None and st["tail"]:
-            cut = max(d[0] for d in st["tail"]) - lateness_micros
-            old = [d for d in st["tail"] if d[0] < cut]
-            if old:
-                st["base"] = replay_stage([d[2] for d in old], st["base"])
-                st["tail"] = [d for d in st["tail"] if d[0] >= cut]
-                st["cut"] = cut
-        stage = replay_stage([d[2] for d in st["tail"]], st["base"])
-        state.update((json.dumps(st),))
-        yield pd.DataFrame({"collection_id": [key[0]], "stage": [stage], "stage_name": [STAGE_NAMES[stage]]})
-
-    return update
 
 
-def stage_updates(decisions: DataFrame, lateness_micros: int | None = None) -> DataFrame:
-    """Streaming frame of (collection_id, stage, stage_name) updates."""
-    prepared = decisions.select(
-        "collection_id",
-        "decision_id",
-        "decision_type",
-        F.unix_micros(F.col("decided_at").cast("timestamp")).alias("_t"),
-    )
-    return prepared.groupBy("collection_id").applyInPandasWithState(
-        stage_updater(lateness_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+def hourly_moves(decisions: DataFrame) -> DataFrame:
+    """``collection_id, hour, moves`` for every hour with decisions; works on streams and tables."""
+    # Copies of a decision are equal, so a set holds them once.
+    distinct = F.collect_set(F.struct(*ORDER, "decision_type"))
+    hours = decisions.groupBy(KEY, F.window("decided_at", "1 hour").alias("hour")).agg(F.sort_array(distinct).alias("_decisions"))
+    return hours.select(KEY, F.col("hour.start").alias("hour"), stage_moves(F.col("_decisions")).alias("moves"))
 
 
 def run_approval_stream(
@@ -96,16 +44,21 @@ def run_approval_stream(
     checkpoint_dir: str,
     output_dir: str,
     max_files_per_trigger: int = 1,
-    lateness_micros: int | None = None,
+    lateness: str | None = None,
 ) -> None:
-    """Process every decision file available in ``source_dir``, then stop; resumable."""
+    """Process every decision file available in ``source_dir``, then stop; resumable.
+
+    ``lateness`` is an interval such as ``7 days``. Without it every decision counts, however late.
+    """
     stream = (
         spark.readStream.schema(DECISION_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
+    if lateness is not None:
+        stream = stream.withWatermark("decided_at", lateness)
     query = (
-        stage_updates(stream, lateness_micros)
+        hourly_moves(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(append_updates(output_dir))
@@ -116,4 +69,9 @@ def run_approval_stream(
 
 
 def current_stages(spark: SparkSession, output_dir: str) -> DataFrame:
-    return current_state(spark, output_dir, ["collection_id"])
+    """``collection_id, stage, stage_name`` from the newest move of every hour."""
+    moves = current_state(spark, output_dir, [KEY, "hour"])
+    # A collection has at most one move per hour of its life, each of five small numbers.
+    ordered = moves.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("hour", "moves"))).alias("_hours"))
+    stage = stage_after(F.col("_hours.moves"))
+    return ordered.select(KEY, stage.alias("stage"), stage_name(stage).alias("stage_name"))

@@ -1,24 +1,27 @@
 """Final task answers kept up to date as the task-event log streams in.
 
-Events are parsed in the JVM exactly as in the batch reduction. State per task holds its
-valid events up to the first valid final event (later events can never change the answer
-and are not kept). Each micro-batch merges new events by sequence number and recomputes the
-answer, so events of one task may arrive in any order and across batches. Malformed events
-are never kept, but a task whose events are all malformed still gets its fallback answer.
+Events are parsed in the JVM exactly as in the batch reduction. The state of a task is a small
+summary (its first final event, and the last text and context up to it) and a map from sequence
+number to event. Most micro-batches only compare their own events with the summary. The map is
+walked when a final event arrives before others that had counted, and events behind a final event
+are dropped from it. Malformed events are never kept, but a task whose events are all malformed
+still gets its fallback answer.
+
+A task without news for ``idle`` loses its state. Events that arrive even later start a new state,
+and readers combine what both have found, so a finished task keeps its answer.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from trendlake.operators.events import FINAL_EVENT, NO_TEXT_MESSAGE, parsed_events
+from trendlake.operators.events import FINAL_EVENT, finish_text, parsed_events
 from trendlake.streaming.sinks import append_updates, current_state, run_available
 
 EVENT_SCHEMA = T.StructType(
@@ -29,65 +32,108 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("data", T.StringType()),
     ]
 )
-OUTPUT_SCHEMA = T.StructType(
+#: What is known of a task: when its state began, its first final event, and its last text and context.
+SUMMARY_SCHEMA = T.StructType(
     [
-        T.StructField("task_id", T.StringType()),
+        T.StructField("opened", T.LongType()),
+        T.StructField("final_seq", T.LongType()),
+        T.StructField("text_seq", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("context_seq", T.LongType()),
         T.StructField("context_id", T.StringType()),
-        T.StructField("final_text", T.StringType()),
-        T.StructField("has_final", T.BooleanType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("events", T.StringType())])
-
-# Whitespace as a general-purpose string strip sees it.
-_STRIP = re.compile(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$")
-_GUILLEMETS = re.compile("[«»]+")
-
-
-def _value(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def reduce_task(events: dict) -> tuple[str | None, str, bool]:
-    """Context id, shown text and final flag of a task's valid events keyed by seq."""
-    seqs = sorted(events)
-    finals = [s for s in seqs if events[s]["final"]]
-    used = [s for s in seqs if not finals or s <= finals[0]]
-    text = next((events[s]["text"] for s in reversed(used) if events[s]["text"] is not None), None)
-    ctx = next((events[s]["ctx"] for s in reversed(used) if events[s]["ctx"]), None)
-    shown = _STRIP.sub("", _GUILLEMETS.sub("", NO_TEXT_MESSAGE if text is None else text))
-    return ctx, shown, bool(finals)
-
-
-def _update_answer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-    for b in batches:
-        for seq, valid, name, text, ctx in zip(b["seq"], b["valid"], b["event_name"], b["llm_text"], b["context_id"]):
-            if valid:
-                events[int(seq)] = {"final": name == FINAL_EVENT, "text": _value(text), "ctx": _value(ctx)}
-    finals = [s for s in events if events[s]["final"]]
-    if finals:
-        first = min(finals)
-        events = {s: e for s, e in events.items() if s <= first}
-    state.update((json.dumps(events),))
-    ctx, shown, has_final = reduce_task(events)
-    yield pd.DataFrame({"task_id": [key[0]], "context_id": [ctx], "final_text": [shown], "has_final": [has_final]})
-
-
-def answer_updates(events: DataFrame) -> DataFrame:
-    """Streaming frame of per-task answer updates from raw task events."""
+OUTPUT_SCHEMA = T.StructType([T.StructField("task_id", T.StringType()), *SUMMARY_SCHEMA.fields])
+IDLE = timedelta(days=30)
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class AnswerState(StatefulProcessor):
+    """Keeps one task's events up to its first final event, and the answer they give."""
+
+    def __init__(self, idle_ms: int):
+        self.idle_ms = idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
+        self.events = handle.getMapState("events", "seq bigint", "text string, context_id string")
+        self.seen = handle.getValueState("seen", "at bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        now = timerValues.getCurrentProcessingTimeInMs()
+        known = self.summary.exists()
+        opened, final, text_seq, text, context_seq, context = self.summary.get() if known else (now, *[None] * 5)
+        for r in rows:
+            if not r.valid or final is not None and r.seq > final:
+                continue
+            if r.event_name == FINAL_EVENT:
+                final = r.seq
+            if r.llm_text is None and not r.context_id:
+                continue
+            self.events.updateValue((r.seq,), (r.llm_text, r.context_id or None))
+            if r.llm_text is not None and (text_seq is None or r.seq > text_seq):
+                text_seq, text = r.seq, r.llm_text
+            if r.context_id and (context_seq is None or r.seq > context_seq):
+                context_seq, context = r.seq, r.context_id
+        if final is not None and max(text_seq or 0, context_seq or 0) > final:
+            text_seq, text, context_seq, context = self._up_to(final)
+        found = (opened, final, text_seq, text, context_seq, context)
+        self.summary.update(found)
+        self.seen.update((now,))
+        if not known:
+            self.handle.registerTimer(now + self.idle_ms)
+        yield Row(task_id=key[0], **dict(zip(SUMMARY_SCHEMA.names, found, strict=True)))
+
+    def _up_to(self, final: int) -> tuple:
+        """Last text and context up to a final event; later events are dropped."""
+        text = context = (None, None)
+        for (seq,), (said, of) in sorted(self.events.iterator(), key=lambda e: e[0][0]):
+            if seq > final:
+                self.events.removeKey((seq,))
+                continue
+            text = (seq, said) if said is not None else text
+            context = (seq, of) if of is not None else context
+        return (*text, *context)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        due = self.seen.get()[0] + self.idle_ms
+        if due > expiredTimerInfo.getExpiryTimeInMs():
+            self.handle.registerTimer(due)
+        else:
+            for state in (self.summary, self.events, self.seen):
+                state.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def answer_updates(events: DataFrame, idle: timedelta = IDLE) -> DataFrame:
+    """Streaming frame of what is known of each task with new events."""
     parsed = parsed_events(events).select("task_id", "seq", "valid", "event_name", "llm_text", "context_id")
-    return parsed.groupBy("task_id").applyInPandasWithState(
-        _update_answer, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return parsed.groupBy("task_id").transformWithState(
+        AnswerState(idle // timedelta(milliseconds=1)), OUTPUT_SCHEMA, "Update", "ProcessingTime"
     )
 
 
 def run_answer_stream(
-    spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint_dir: str,
+    output_dir: str,
+    max_files_per_trigger: int = 1,
+    idle: timedelta = IDLE,
 ) -> None:
-    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    """Process every event file available in ``source_dir``, then stop; resumable."""
+    # Map state and timers need this state store. A session of its own leaves the caller's settings alone.
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Timers would ask for one empty batch after the other and never let the run end.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    stream = session.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     query = (
-        answer_updates(stream)
+        answer_updates(stream, idle)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(append_updates(output_dir))
@@ -98,5 +144,20 @@ def run_answer_stream(
 
 
 def current_answers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest answer per task."""
-    return current_state(spark, output_dir, ["task_id"])
+    """Latest answer per task.
+
+    A task has one row for each time its state began. Texts behind its first final event don't count.
+    """
+    found = current_state(spark, output_dir, ["task_id", "opened"])
+    final = found.groupBy(F.col("task_id").alias("_task")).agg(F.min("final_seq").alias("_final"))
+    rows = found.join(final, F.col("task_id").eqNullSafe(F.col("_task")))
+
+    def last(seq: str, value: str):
+        counts = F.col("_final").isNull() | (F.col(seq) <= F.col("_final"))
+        return F.max(F.when(counts, F.struct(seq, value)))[value]
+
+    return rows.groupBy("task_id").agg(
+        last("context_seq", "context_id").alias("context_id"),
+        finish_text(last("text_seq", "text")).alias("final_text"),
+        F.bool_or(F.col("_final").isNotNull()).alias("has_final"),
+    )
