@@ -7,6 +7,8 @@ reproduces that behaviour exactly, so a value is judged the same way everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,15 +71,25 @@ def words(c: str | Column) -> Column:
     return F.transform(found, lambda w: F.lower(w))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and use it any number of times in ``body``."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def term_counts(c: str | Column) -> Column:
-    """Distinct words of a text with their counts, as an array of (term, tf) structs."""
-    ws = words(c)
-    return F.transform(
-        F.array_distinct(ws),
-        lambda t: F.struct(
-            t.alias("term"), F.size(F.filter(ws, lambda w: w == t)).cast("double").alias("tf")
-        ),
-    )
+    """Distinct words of a text with their counts, as an array of (term, tf) structs in word order.
+
+    Equal words stand together once sorted, so each count is the distance between two starts.
+    """
+
+    def runs(ws: Column) -> Column:
+        places = F.when(F.size(ws) > 0, F.sequence(F.lit(0), F.size(ws) - 1)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(ws, i) != F.get(ws, i - 1)))
+        return let(starts, lambda found: F.transform(found, lambda at, k: F.struct(
+            F.get(ws, at).alias("term"), (F.coalesce(F.get(found, k + 1), F.size(ws)) - at).cast("double").alias("tf")
+        )))
+
+    return let(F.array_sort(words(c)), runs)
 
 
 def vector_norm(counts: str | Column) -> Column:

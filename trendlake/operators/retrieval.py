@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.functions.text import term_counts, vector_norm, words
+from trendlake.functions.text import let, term_counts, vector_norm, words
 from trendlake.sources.lake import materialize
 
 DEFAULT_K = 3
@@ -195,30 +195,24 @@ Embedder = Callable[[pd.Series], list]
 def hashed_bag_of_words(terms: str | Column, dim: int = EMBEDDING_DIM) -> Column:
     """Deterministic embedding of term counts: signed feature hashing, scaled to length 1."""
     terms = F.col(terms) if isinstance(terms, str) else terms
-    hashed = F.transform(
-        terms,
-        lambda t: F.struct(
-            (F.crc32(t["term"].cast("binary")) % dim).alias("slot"),
-            F.when(F.shiftright(F.crc32(t["term"].cast("binary")), 16).bitwiseAND(F.lit(1)) == 1, t["tf"])
-            .otherwise(-t["tf"])
-            .alias("weight"),
-        ),
-    )
-    raw = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.aggregate(
-            hashed, F.lit(0.0), lambda acc, h: acc + F.when(h["slot"] == i, h["weight"]).otherwise(F.lit(0.0))
-        ),
-    )
-    # An array of one, so that the vector is computed once and then scaled.
-    scaled = F.transform(
-        F.array(raw),
-        lambda v: F.transform(
-            v,
-            lambda x: (x / F.greatest(F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, y: acc + y * y)), F.lit(1e-12))).cast("float"),
-        ),
-    )
-    return scaled[0]
+
+    def hashed(t: Column) -> Column:
+        return let(F.crc32(t["term"].cast("binary")), lambda h: F.struct(
+            (h % dim).alias("slot"),
+            F.when(F.shiftright(h, 16).bitwiseAND(F.lit(1)) == 1, t["tf"]).otherwise(-t["tf"]).alias("weight"),
+        ))
+
+    def slots(found: Column) -> Column:
+        def total(i: Column) -> Column:
+            return F.aggregate(found, F.lit(0.0), lambda acc, h: acc + F.when(h["slot"] == i, h["weight"]).otherwise(F.lit(0.0)))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), total)
+
+    def scaled(v: Column) -> Column:
+        length = F.greatest(F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, y: acc + y * y)), F.lit(1e-12))
+        return let(length, lambda n: F.transform(v, lambda x: (x / n).cast("float")))
+
+    return let(let(F.transform(terms, hashed), slots), scaled)
 
 
 def document_snapshot(docs: DataFrame) -> DataFrame:
