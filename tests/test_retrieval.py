@@ -116,3 +116,28 @@ def test_brief_changes_follow_both_index_states(spark, sf001, lake):
     assert {r.request_id: r.ids_after for r in rows} == now
     assert all(r.changed == (r.ids_before != r.ids_after) for r in rows)
     assert any(r.changed for r in rows) and not all(r.changed for r in rows)
+
+
+def test_compared_groups_hardly_grow_with_the_documents(spark):
+    """Made-up trend documents with more and more rare words: bounds skip what can't be among the best."""
+    import random
+
+    rng = random.Random(3)
+    words = {"season": ["spring", "fall", "resort"], "colour": ["red", "blue", "neon", "pastel"], "cut": ["boxy", "wide", "slim"]}
+
+    def text() -> str:
+        slots = " ".join(f"{slot} {rng.choice(options)}" for slot, options in words.items())
+        return f"{slots} " + " ".join(f"n{rng.randrange(10**6)}" for _ in range(rng.randint(1, 40)))
+
+    docs = [(f"d{i}", text()) for i in range(6000)]
+    asked = [(f"q{i}", f"season {rng.choice(words['season'])} {rng.choice(words['colour'])}") for i in range(20)]
+    briefs = ops.brief_vectors(spark.createDataFrame(asked, "request_id string, brief_clean string"))
+
+    def compared(n: int) -> int:
+        found = ops.document_vectors(spark.createDataFrame(docs[:n], "document_id string, document_text string"))
+        entries, vocabulary, postings = ops.indexed(found, k=3)
+        profiles = ops.distinct_profiles(ops._profiles(briefs, vocabulary, with_norm=True))
+        return ops.compared_groups(profiles, postings, entries, k=3)[0].count()
+
+    small, large = compared(1000), compared(6000)
+    assert 0 < large <= 1.2 * small

@@ -10,7 +10,8 @@ that together always hold the true best ``k``:
 * words found in few documents are joined with the documents that hold them;
 * documents with equal counts of common words and equal length score the same for every profile
   that shares no rarer word with them, so profiles are compared with one row per such group, and
-  the first documents of the best groups become candidates.
+  the first documents of the best groups become candidates. Upper bounds on the scores leave out
+  groups that can't be among the best.
 
 ``embedding_sync`` jobs diff two document snapshots and embed only inserted and updated text.
 """
@@ -77,34 +78,94 @@ def _profiles(briefs: DataFrame, vocabulary: DataFrame, with_norm: bool) -> Data
     return shared.withColumn("profile", F.md5(F.to_json(F.struct("shared", "profile_norm"))))
 
 
-def _group_candidates(profiles: DataFrame, postings: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """The first documents of the ``k`` groups that score best on common words alone."""
-    by_id = [F.col("document_id"), F.col("document_text")]
-    grouped = (
-        postings.filter("common")
-        .groupBy("doc")
-        .agg(F.md5(F.to_json(F.sort_array(F.collect_list(F.struct("term", "tf"))))).alias("counts"))
-        .join(entries, "doc")
-        .withColumn("group", F.concat_ws(" ", "counts", F.col("norm").cast("string")))
+def _document_groups(postings: DataFrame, entries: DataFrame, longest: float, k: int) -> DataFrame:
+    """Documents with a ``group`` of equal counts of common words and equal length, at most ``k`` of each.
+
+    Of documents with equal counts of common words the shortest score best, so groups behind ``k``
+    shorter ones are left out. Beyond a certain length scores can round to equal values and their
+    order depends on the ids; such groups stay. ``longest`` is the greatest length of a brief.
+    """
+    counts = F.md5(F.to_json(F.sort_array(F.collect_list(F.struct("term", "tf"))))).alias("counts")
+    members = postings.filter("common").groupBy("doc").agg(counts).join(entries, "doc")
+    by_length = Window.partitionBy("counts").orderBy("norm")
+    lengths = members.select("counts", "norm").distinct().withColumn("shorter", F.row_number().over(by_length))
+    # Scores of two such groups differ by at least 1 / (2 * brief length * document length ** 3).
+    surely_apart = 2 * longest * F.pow("norm", F.lit(3)) < 10**SCORE_DIGITS
+    useful = lengths.filter(~surely_apart | (F.col("shorter") <= k)).drop("shorter")
+    grouped = members.join(useful, ["counts", "norm"]).withColumn("group", F.concat_ws(" ", "counts", F.col("norm").cast("string")))
+    return _first(grouped, k, ["group"], [F.col("document_id"), F.col("document_text")])
+
+
+def _needed_words(profiles: DataFrame, postings: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """``profile, profile_norm, term, tf`` for the common words that lead to the best ``k`` documents.
+
+    The documents in which one of its words weighs most give each profile a score that its best
+    ``k`` must reach. A word adds no more to a score than in the document where it weighs most. Words
+    whose greatest shares together stay below that score can't lift a document to it alone, so
+    documents with none of the other words need not be looked at.
+    """
+    weighed = postings.filter("common").select("term", "doc", (F.col("tf") / F.col("norm")).alias("weight"))
+    leaders = materialize(_first(weighed, k, ["term"], [F.col("weight").desc(), F.col("doc")]))
+    shared = profiles.select("profile", "profile_norm", F.explode("shared").alias("t")).filter("t.common").select(
+        "profile", "profile_norm", "t.term", "t.tf"
+    )
+    seeds = shared.join(leaders, "term").select("profile", "doc").distinct()
+    scored = seeds.join(entries, "doc").join(profiles, "profile").select(
+        "profile", "doc", (_dot(F.col("shared"), F.col("terms")) / (F.col("profile_norm") * F.col("norm"))).alias("score")
     )
-    members = _first(grouped, k, ["group"], by_id)
-    heads = members.filter("rank = 1").select("group", "doc", "document_id", "document_text", F.col("norm").alias("doc_norm"))
-    head_terms = heads.select("group", "doc").join(postings.filter("common"), "doc").select(
-        "group", "term", F.col("tf").alias("doc_tf")
+    reached = _first(scored, k, ["profile"], [F.col("score").desc(), F.col("doc")]).groupBy("profile").agg(
+        F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(0.0)).alias("reached")
     )
-    dots = (
-        profiles.select("profile", "profile_norm", F.explode("shared").alias("t"))
-        .filter("t.common")
-        .select("profile", "profile_norm", "t.term", "t.tf")
-        .join(head_terms, "term")
-        .groupBy("profile", "profile_norm", "group")
-        .agg(F.sum(F.col("tf") * F.col("doc_tf")).alias("dot"))
+    most = leaders.filter("rank = 1").select("term", "weight")
+    share = F.col("tf") * F.col("weight") / F.col("profile_norm")
+    up_to_here = Window.partitionBy("profile").orderBy("share", "term").rowsBetween(Window.unboundedPreceding, 0)
+    bounded = shared.join(most, "term").withColumn("share", share).withColumn("together", F.sum("share").over(up_to_here))
+    # The margin covers rounding, so a document that ties with the last one is not lost.
+    return bounded.join(reached, "profile").filter(F.col("together") >= F.col("reached") - 10 ** (1 - SCORE_DIGITS)).select(
+        "profile", "profile_norm", "term", "tf"
     )
+
+
+def compared_groups(profiles: DataFrame, postings: DataFrame, entries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """``profile, group`` pairs whose score has to be computed, and the groups' documents."""
+    longest = profiles.agg(F.max("profile_norm")).first()[0] or 1.0
+    members = materialize(_document_groups(postings, entries, longest, k))
+    head_terms = members.filter("rank = 1").select("group", "doc").join(postings.filter("common"), "doc").select("group", "term")
+    needed = _needed_words(profiles, postings, entries, k)
+    return needed.join(head_terms, "term").select("profile", "group").distinct(), members
+
+
+def _group_candidates(profiles: DataFrame, postings: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The first documents of the ``k`` groups that score best on common words alone."""
+    pairs, members = compared_groups(profiles, postings, entries, k)
+    heads = members.filter("rank = 1").select("group", "document_id", "document_text", "terms", F.col("norm").alias("doc_norm"))
+    common = F.filter("shared", lambda t: t["common"])
+    scored = pairs.join(heads, "group").join(profiles, "profile").withColumn("dot", _dot(common, F.col("terms")))
     score = F.round(_cosine(F.col("dot"), F.col("profile_norm"), F.col("doc_norm")), SCORE_DIGITS)
-    best = _first(dots.join(heads, "group"), k, ["profile"], [score.desc(), *by_id])
+    best = _first(scored, k, ["profile"], [score.desc(), F.col("document_id"), F.col("document_text")])
     return best.select("profile", "group").join(members.select("group", "doc"), "group").select("profile", "doc")
 
 
+def indexed(documents: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct documents, the words in them with a mark for common ones, and the words of each document."""
+    entries = materialize(
+        documents.groupBy("document_id", "document_text")
+        .agg(F.any_value("terms").alias("terms"), F.any_value("norm").alias("norm"),
+             F.least(F.count(F.lit(1)), F.lit(k)).cast("int").alias("copies"))
+        .withColumn("doc", F.md5(F.to_json(F.struct("document_id", "document_text"))))
+    )
+    occurrences = entries.select("doc", "norm", F.explode("terms").alias("t")).select("doc", "norm", "t.term", "t.tf")
+    common = F.count(F.lit(1)) > COMMON_SHARE * entries.count()
+    vocabulary = materialize(occurrences.groupBy("term").agg(common.alias("common")))
+    return entries, vocabulary, occurrences.join(vocabulary, "term")
+
+
+def distinct_profiles(located: DataFrame) -> DataFrame:
+    return located.groupBy("profile").agg(
+        F.any_value("shared").alias("shared"), F.any_value("profile_norm").alias("profile_norm")
+    )
+
+
 def rank_documents(
     briefs: DataFrame, documents: DataFrame, k: int = DEFAULT_K, per_term: int | None = None
 ) -> DataFrame:
@@ -115,22 +176,11 @@ def rank_documents(
     scores 0. With ``per_term`` the search is approximate: of the documents that hold a rarer word
     it looks only at the ``per_term`` in which that word weighs most.
     """
-    entries = materialize(
-        documents.groupBy("document_id", "document_text")
-        .agg(F.any_value("terms").alias("terms"), F.any_value("norm").alias("norm"),
-             F.least(F.count(F.lit(1)), F.lit(k)).cast("int").alias("copies"))
-        .withColumn("doc", F.md5(F.to_json(F.struct("document_id", "document_text"))))
-    )
+    entries, vocabulary, postings = indexed(documents, k)
     by_id = [F.col("document_id"), F.col("document_text")]
-    occurrences = entries.select("doc", "norm", F.explode("terms").alias("t")).select("doc", "norm", "t.term", "t.tf")
-    common = F.count(F.lit(1)) > COMMON_SHARE * entries.count()
-    vocabulary = materialize(occurrences.groupBy("term").agg(common.alias("common")))
-    postings = occurrences.join(vocabulary, "term")
 
     located = materialize(_profiles(briefs, vocabulary, with_norm=per_term is None))
-    profiles = located.groupBy("profile").agg(
-        F.any_value("shared").alias("shared"), F.any_value("profile_norm").alias("profile_norm")
-    )
+    profiles = distinct_profiles(located)
 
     rare = postings.filter("not common")
     if per_term is not None:
