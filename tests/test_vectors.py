@@ -49,7 +49,8 @@ def test_stored_embeddings(spark, data_dir, lake):
 def test_recall_above_ten_thousand_vectors_in_many_cells(spark, lake, monkeypatch, spread):
     """Made-up vectors in clear groups and almost without any."""
     monkeypatch.setattr(vectors, "CELL_ROWS", 256)
-    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 300)
+    monkeypatch.setattr(vectors, "BLOCK_ELEMENTS", 4000)
+    monkeypatch.setattr(vectors, "QUERY_SLICE", 7)
     rng = np.random.default_rng(1)
     groups = rng.normal(size=(60, 16))
     points = (groups[rng.integers(60, size=12_000)] + spread * rng.normal(size=(12_000, 16))).astype(np.float32)

@@ -4,7 +4,7 @@ Vectors are scaled to length 1 and dealt to cells, each around a vector picked b
 A query is compared with the cells closest to it, and how many it takes for the wanted recall is
 measured on a few queries when the index is built: vectors with clear groups need few cells, evenly
 spread ones need most. Cells and their queries are split into blocks of bounded size, and each pair
-of blocks is one matrix product.
+of blocks is compared by matrix products.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from trendlake.functions.text import let
 #: One vector in this many becomes the centre of a cell, up to the given number of centres.
 CELL_ROWS = 4096
 MAX_CENTRES = 16_384
-#: Vectors and queries in one matrix product.
-BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 2048
+#: Elements of the vectors in one block (8 MB), and queries that are compared with a block at a time.
+BLOCK_ELEMENTS = 1 << 21
+QUERY_SLICE = 512
 #: Queries that the recall is measured with.
 TRIAL_QUERIES = 200
 RECALL = 0.95
@@ -98,14 +98,17 @@ def _compare(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFra
     """The ``k`` best entries of a block for each query, never the query itself."""
     if queries.empty or entries.empty:
         return pd.DataFrame({"id": [], "neighbour_id": [], "score": []})
-    scores = np.stack(queries["vector"]) @ np.stack(entries["vector"]).T
-    ids, others = queries["id"].to_numpy(), entries["id"].to_numpy()
-    scores[ids[:, None] == others[None]] = -np.inf
-    k = min(k, len(others))
-    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    best = np.take_along_axis(scores, top, axis=1).ravel()
-    found = pd.DataFrame({"id": np.repeat(ids, k), "neighbour_id": others[top].ravel(), "score": best.astype(float)})
-    return found[np.isfinite(best)]
+    others, vectors = entries["id"].to_numpy(), np.stack(entries["vector"]).T
+    k, found = min(k, len(others)), []
+    for at in range(0, len(queries), QUERY_SLICE):
+        some = queries.iloc[at : at + QUERY_SLICE]
+        ids, scores = some["id"].to_numpy(), np.stack(some["vector"]) @ vectors
+        scores[ids[:, None] == others[None]] = -np.inf
+        top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        best = np.take_along_axis(scores, top, axis=1).ravel()
+        rows = pd.DataFrame({"id": np.repeat(ids, k), "neighbour_id": others[top].ravel(), "score": best.astype(float)})
+        found.append(rows[np.isfinite(best)])
+    return pd.concat(found)
 
 
 def search(entries: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -115,8 +118,9 @@ def search(entries: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataF
     """
     asked = queries.select("id", "size", "vector", F.explode("cells").alias("cell"))
     # One row per cell and vector size: how many blocks its entries and its queries fill.
-    filled = entries.groupBy("cell", "size").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    wanted = asked.groupBy("cell", "size").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts"))
+    blocks = F.ceil(F.count("*") * F.col("size") / BLOCK_ELEMENTS)
+    filled = entries.groupBy("cell", "size").agg(blocks.alias("blocks"))
+    wanted = asked.groupBy("cell", "size").agg(blocks.alias("parts"))
     shape = filled.join(wanted, ["cell", "size"])
 
     def one_of(n: str) -> Column:
