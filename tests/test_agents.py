@@ -71,14 +71,44 @@ def test_buyer_commentary_carries_the_risk_facts(spark, sf001, lake):
     assert out.filter(F.col("risk_band").isNull() & ~F.col("prompt").contains("could not be calculated")).count() == 0
 
 
-def test_short_briefs_are_marked_and_unknown_agents_get_an_error(spark):
+def test_short_briefs_are_marked_and_unknown_agents_get_an_error(spark, lake):
     """Made-up requests through the shared answering step."""
     checked = spark.createDataFrame(
         [("a", "ok"), ("b", "short"), ("c", "unknown_agent"), ("d", "missing")], "request_id string, status string"
     )
     built = spark.createDataFrame([("a", "long brief"), ("b", "brief"), ("d", "x")], "request_id string, prompt string")
-    got = {r.request_id: r for r in agents._answers(checked, built, Picky, "status").collect()}
+    got = {r.request_id: r for r in agents._answers(lake, checked, built, Picky, "status").collect()}
     assert got["a"].prompt == "long brief" and got["a"].answer == "LONG BRIEF"
     assert "Note: The brief is short" in got["b"].prompt and got["b"].answer is not None
     assert got["c"].answer is None and got["c"].error == "input check: unknown_agent"
     assert got["d"].prompt is None and got["d"].error == "input check: missing"
+
+
+def test_equal_prompts_and_reruns_call_the_model_once(spark, lake, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def noted():
+        # A made-up model that leaves a file per prompt it is asked, and refuses some at first.
+        def answer(prompts):
+            if any("boom" in p and not (calls / "calm").exists() for p in prompts):
+                raise RuntimeError("refused")
+            for p in prompts:
+                (calls / f"{p}-{len(list(calls.glob(f'{p}-*')))}").touch()
+            return [p.upper() for p in prompts]
+
+        return answer
+
+    rows = [("a", "one"), ("b", "one"), ("c", "two"), ("d", "boom"), ("e", None), (None, "two")]
+    df = spark.createDataFrame(rows, "request_id string, prompt string").repartition(3)
+
+    def ask(frame):
+        return {(r.request_id, r.prompt): (r.answer, r.error) for r in agents.ask_once(lake, frame, noted).collect()}
+
+    first = ask(df)
+    assert first["a", "one"] == first["b", "one"] == ("ONE", None) and first[None, "two"] == ("TWO", None)
+    assert first["d", "boom"] == (None, "RuntimeError: refused") and first["e", None] == (None, "no prompt")
+    (calls / "calm").touch()
+    again = ask(df.union(spark.createDataFrame([("f", "three")], df.schema)))
+    assert again["d", "boom"] == ("BOOM", None) and again["f", "three"] == ("THREE", None) and again["a", "one"] == ("ONE", None)
+    assert sorted(p.name for p in calls.iterdir()) == ["boom-0", "calm", "one-0", "three-0", "two-0"]

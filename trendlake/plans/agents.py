@@ -1,8 +1,9 @@
 """Agent request jobs: input checks, prompts and model answers for whole request tables.
 
 Requests that fail their agent's input check are answered with an error and never reach
-the model. Answers are stored in the lake, because a retried task calls the model again.
-The text model is a factory argument; the default is a deterministic stand-in.
+the model. Answers are kept in the lake by model and prompt, so equal prompts, later steps and
+reruns don't call the model again; prompts that failed are asked anew by the next run. The text
+model is a factory argument; the default is a deterministic stand-in.
 """
 
 from __future__ import annotations
@@ -14,12 +15,34 @@ from trendlake.functions.text import python_float_text, ustrip
 from trendlake.operators import models, prompts, retrieval, rules, silver
 from trendlake.plans.layers import _lake
 from trendlake.plans.retrieval import brief_queries, trend_documents
-from trendlake.sources.lake import Lake, read_table
+from trendlake.sources.lake import Lake, materialize, read_table
 
 BLOCKED = ("missing", "missing_concept", "missing_audience", "missing_materials", "unknown_agent")
 
 
-def _answers(checked: DataFrame, built: DataFrame, factory: models.ModelFactory, status_col: str) -> DataFrame:
+def ask_once(lake: Lake, asked: DataFrame, factory: models.ModelFactory) -> DataFrame:
+    """``(request_id, prompt, answer, error)`` for every row, calling the model only for new prompts.
+
+    Answers are kept under the name of the factory's function or class.
+    """
+    model = F.lit(getattr(factory, "__qualname__", type(factory).__qualname__))
+    rows = materialize(asked.select("request_id", "prompt", F.sha2("prompt", 256).alias("prompt_hash")))
+    new = rows.groupBy("prompt_hash").agg(F.any_value("prompt").alias("prompt"))
+    if lake.exists("agents", "model_answers"):
+        known = lake.read("agents", "model_answers").filter(F.col("model") == model)
+        new = new.join(known, "prompt_hash", "left_anti")
+    # Stored before anything reads it, so that no answer is asked for twice.
+    answered = materialize(models.model_apply(new, factory, id_col="prompt_hash")).withColumnRenamed("request_id", "prompt_hash")
+    good = answered.filter("error is null").select(model.alias("model"), "prompt_hash", "answer")
+    stored = lake.append(good, "agents", "model_answers").filter(F.col("model") == model)
+    # Two runs at a time may have asked the same.
+    answers = stored.groupBy("prompt_hash").agg(F.min("answer").alias("answer")).withColumn("error", F.lit(None).cast("string"))
+    failed = answered.filter("error is not null").select("prompt_hash", "answer", "error")
+    found = answers.unionByName(failed).withColumnRenamed("prompt_hash", "_hash")
+    return rows.join(found, F.col("prompt_hash").eqNullSafe(F.col("_hash")), "left").select("request_id", "prompt", "answer", "error")
+
+
+def _answers(lake: Lake, checked: DataFrame, built: DataFrame, factory: models.ModelFactory, status_col: str) -> DataFrame:
     """``checked`` requests with ``prompt``, ``answer`` and ``error``.
 
     Only requests whose status passes get a prompt, with a note if their brief is short; the others
@@ -31,7 +54,7 @@ def _answers(checked: DataFrame, built: DataFrame, factory: models.ModelFactory,
     asked = checked.filter(~blocked).join(built, "request_id").select(
         "request_id", F.concat("prompt", note).alias("prompt")
     )
-    joined = checked.join(models.model_apply(asked, factory), "request_id", "left")
+    joined = checked.join(ask_once(lake, asked, factory), "request_id", "left")
     return joined.withColumn(
         "error", F.when(blocked, F.concat(F.lit("input check: "), status)).otherwise(F.col("error"))
     )
@@ -53,13 +76,16 @@ def request_prompts(requests: DataFrame, signals_raw: DataFrame, instruction: st
     return trend.unionByName(others)
 
 
-def model_apply(spark: SparkSession, root: str, factory: models.ModelFactory = models.draft_model) -> DataFrame:
+def model_apply(
+    spark: SparkSession, root: str, factory: models.ModelFactory = models.draft_model, lake: Lake | None = None
+) -> DataFrame:
     """Every request's prompt run through the text model, with an answer or an error per row.
 
     Requests for an unknown agent have no prompt, which is their error.
     """
+    lake = _lake(spark, lake, "model_apply")
     requests = read_table(spark, root, "agent_requests")
-    return models.model_apply(request_prompts(requests, read_table(spark, root, "trend_signals_raw")), factory)
+    return ask_once(lake, request_prompts(requests, read_table(spark, root, "trend_signals_raw")), factory)
 
 
 def agent_request_batch(
@@ -70,7 +96,7 @@ def agent_request_batch(
     requests = read_table(spark, root, "agent_requests")
     status = rules.request_triage(requests)
     built = request_prompts(requests, read_table(spark, root, "trend_signals_raw"))
-    out = _answers(status, built, factory, "status").select(
+    out = _answers(lake, status, built, factory, "status").select(
         "request_id", "agent", "status", "prompt", "answer", "error"
     )
     return lake.overwrite(out, "agents", "answers")
@@ -85,7 +111,7 @@ def trend_proposal_batch(
     checked = rules.validate_brief(requests)
     found = retrieval.top_k_exact(brief_queries(requests), trend_documents(read_table(spark, root, "trend_signals_raw")))
     built = prompts.prompt_trend(requests, found, "Propose three concept directions for this brief.")
-    out = _answers(checked, built, factory, "brief_status").select(
+    out = _answers(lake, checked, built, factory, "brief_status").select(
         "request_id", "brief_status", "prompt", "answer", "error"
     )
     return lake.overwrite(out, "agents", "trend_proposals")
@@ -103,7 +129,7 @@ def buyer_commentary_batch(
         "request_id",
         F.concat(prompts.buyer_prompt(), F.col("facts"), F.lit("Comment on the feasibility of this plan.")).alias("prompt"),
     )
-    answers = models.model_apply(buyer, factory)
+    answers = ask_once(lake, buyer, factory)
     out = risk.join(answers, "request_id").select("request_id", "ratio", "risk_band", "prompt", "answer", "error")
     return lake.overwrite(out, "agents", "buyer_commentary")
 
@@ -123,8 +149,8 @@ def _concepts(requests: DataFrame) -> DataFrame:
 
 
 def _step(lake: Lake, rows: DataFrame, prompt: Column, factory: models.ModelFactory, name: str) -> DataFrame:
-    """Ask the model once per row and store the answers, so later steps never call it again."""
-    answered = models.model_apply(rows.select("request_id", prompt.alias("prompt")), factory)
+    """Ask the model once per row and store the rows with their answers."""
+    answered = ask_once(lake, rows.select("request_id", prompt.alias("prompt")), factory)
     joined = rows.join(
         answered.select("request_id", F.col("answer").alias(name), F.col("error").alias(f"{name}_error")),
         "request_id",
