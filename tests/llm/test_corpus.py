@@ -163,6 +163,16 @@ def test_every_place_of_a_question_is_looked_at(spark):
     assert [r.doc_id for r in decontaminate.find_contaminated(docs, bench).collect()][:1] == [0]
 
 
+def test_names_at_sentence_starts_and_short_questions(spark):
+    # Made-up questions: one whose sentences start with a name, and one of three words.
+    ask = "{0} buys {1} red apples at the old market. {0} gives {1} of them away. How many does {0} have left?"
+    bench = spark.createDataFrame([(1, ask.format("Tom", 3)), (2, "Who sails north?")], "item_id bigint, text string")
+    mixed = ask.format("Ann", 5).replace("Ann gives", "Bob gives")
+    bodies = [f"Some text. {ask.format('Ann', 75)} More text.", mixed, "So I asked them: who sails north, and why?", "Who sails south?"]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.item_ids) for r in decontaminate.find_contaminated(docs, bench).collect()) == [(0, [1]), (2, [2])]
+
+
 def test_mixing_stays_within_one_block():
     weights = {"a": 5, "b": 3, "c": 1, None: 1}
     rows = mixing.phases({"a": 500, "b": 300, "c": 100, None: 100}, weights)

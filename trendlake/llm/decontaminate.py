@@ -3,8 +3,8 @@ also with its numbers, names or units changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders. A document
 holds a question when most of the question's template windows occur in it and the slots agree:
-wherever the question repeats a value, the document repeats one value too. Everything is
-column expressions and joins.
+wherever the question repeats a value, the document repeats one value too. Matched windows carry
+their words, so texts are read once and never shuffled. Everything is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -26,6 +26,13 @@ UNITS = (
     "dollar euros euro cents percent degrees meters metres kilometers kilometres litres liters"
 ).split()
 
+#: Words that often start a sentence. Any other capitalised word there counts as a name.
+SENTENCE_STARTS = (
+    "a after all an and are as at before but by calculate can do does during each every find for from given "
+    "he how if in is it let many most my next no now of on once one our she since so some suppose that the "
+    "their then there these they this to two under we what when where which while who why with you your"
+).split()
+
 PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 NUMBER = r"^[(\[$€£+-]*\d[\d.,:/]*\d*%?[)\].,;:!?]*$"
 _EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
@@ -34,7 +41,7 @@ _EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 def _template(w: Column) -> Column:
     """One template token per word: a placeholder, or the word in lower case.
 
-    A name is a capitalised word that does not start a sentence; a unit follows a number.
+    A name is a capitalised word, unless it is a usual start of a sentence; a unit follows a number.
     """
 
     def token(x: Column, i: Column) -> Column:
@@ -44,7 +51,7 @@ def _template(w: Column) -> Column:
         digit_before = (i > 0) & F.right(before, F.lit(1)).between("0", "9")
         return (
             F.when((x < "A") & x.rlike(NUMBER), F.lit("<number>"))
-            .when(capital & inside, F.lit("<name>"))
+            .when(capital & (inside | ~F.lower(F.regexp_replace(x, _EDGES, "")).isin(SENTENCE_STARTS)), F.lit("<name>"))
             .when(digit_before & F.regexp_replace(x, _EDGES, "").isin(UNITS), F.lit("<unit>"))
             .otherwise(F.lower(x))
         )
@@ -52,8 +59,10 @@ def _template(w: Column) -> Column:
     return F.transform(w, token)
 
 
-def _windows(text: Column) -> Column:
-    return let(words(text), lambda w: let(_template(w), lambda t: window_hashes(t, WINDOW_WORDS)))
+def _windows(w: Column, size: int) -> Column:
+    """Hashes of a text's windows. Those of questions too short for a template are of plain words."""
+    tokens = _template(w) if size == WINDOW_WORDS else F.transform(w, lambda x: F.lower(F.regexp_replace(x, _EDGES, "")))
+    return let(tokens, lambda t: window_hashes(t, size))
 
 
 def _slots(w: Column, template: Column) -> Column:
@@ -68,29 +77,26 @@ def _slots(w: Column, template: Column) -> Column:
     )
 
 
-def _consistent(slots: Column, template: Column, shift: Column, doc_words: Column, doc_template: Column) -> Column:
-    """Whether each value in the question's slots stands for one value in the document."""
-    pairs = F.filter(
-        F.transform(
-            slots,
+def _consistent(slots: Column, windows: Column) -> Column:
+    """Whether each value in the question's slots stands for one value in the document's windows."""
+
+    def values(window: Column) -> Column:
+        inside = F.filter(slots, lambda s: s["at"].between(window["at"], window["at"] + F.size(window["words"]) - 1))
+        return F.transform(
+            inside,
             lambda s: F.struct(
-                s["same"].alias("item"),
-                F.when(
-                    F.get(template, s["at"]) == F.get(doc_template, s["at"] + shift),
-                    F.regexp_replace(F.get(doc_words, s["at"] + shift), _EDGES, ""),
-                ).alias("doc"),
+                s["same"].alias("item"), F.regexp_replace(F.get(window["words"], s["at"] - window["at"]), _EDGES, "").alias("doc")
             ),
-        ),
-        lambda s: s["doc"].isNotNull(),
-    )
+        )
+
     return let(
-        pairs,
-        lambda s: F.size(F.array_distinct(s)) == F.size(F.array_distinct(F.transform(s, lambda x: x["item"]))),
+        F.array_distinct(F.flatten(F.transform(windows, values))),
+        lambda s: F.size(s) == F.size(F.array_distinct(F.transform(s, lambda x: x["item"]))),
     )
 
 
 def _alignments(likely: DataFrame, places: DataFrame, share: float) -> DataFrame:
-    """``doc_id, item, share, shifts``: the places in each document where a question may stand.
+    """``doc_id, item, share, windows``: the matched windows of each place where a question may stand.
 
     A copy's words may have moved by up to half the question's length through edits. So places
     are grouped in overlapping stretches of that reach, and the best place of each stretch that
@@ -99,8 +105,8 @@ def _alignments(likely: DataFrame, places: DataFrame, share: float) -> DataFrame
     """
     pair = ["doc_id", "item"]
     hits = (
-        likely.select(*pair, "n_places", F.explode("hits").alias("hit"))
-        .select(*pair, "n_places", "hit.window", "hit.pos")
+        likely.select(*pair, "share", "n_places", F.explode("hits").alias("hit"))
+        .select(*pair, "share", "n_places", "hit.*")
         .join(places, ["item", "window"])
         .withColumn("shift", F.col("pos") - F.col("at"))
     )
@@ -120,9 +126,9 @@ def _alignments(likely: DataFrame, places: DataFrame, share: float) -> DataFrame
         )
         .filter(F.least("n_at", "n_pos") >= enough)
     )
-    shifts = first.union(whole.select(*pair, "shift")).union(near.select(*pair, "shift"))
-    shifts = shifts.groupBy(*pair).agg(F.collect_set("shift").alias("shifts"))
-    return likely.select(*pair, "share").join(shifts, pair)
+    shifts = first.union(whole.select(*pair, "shift")).union(near.select(*pair, "shift")).distinct()
+    aligned = hits.join(shifts, [*pair, "shift"]).groupBy(*pair, "share", "shift")
+    return aligned.agg(F.collect_set(F.struct("at", "words")).alias("windows"))
 
 
 def find_contaminated(
@@ -137,8 +143,8 @@ def find_contaminated(
     """``doc_id, item_ids, shares`` for each document that holds a benchmark question.
 
     Questions with equal templates that also repeat their values in the same places are reported
-    by their smallest id. Questions without words are skipped; those shorter than a window match
-    only documents of exactly those words. Rows that share a document id are judged together;
+    by their smallest id. Questions without words are skipped; those shorter than a window must
+    occur word for word. Rows that share a document id are judged together;
     documents with a null id are not judged.
     """
     items = (
@@ -146,62 +152,51 @@ def find_contaminated(
         .filter(F.size("words") > 0)
         .withColumn("template", let(F.col("words"), _template))
         .groupBy("template", _slots(F.col("words"), F.col("template")).alias("slots"))
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.min("item_id").alias("item_id"), F.min("words").alias("words"))
         .groupBy("template")
-        .agg(F.collect_list(F.struct("item_id", "slots")).alias("questions"))
+        .agg(F.collect_list(F.struct("item_id", "slots")).alias("questions"), F.min("words").alias("words"))
         .withColumn("item", F.xxhash64("template"))
     )
     items = stored(items, "benchmark-templates")
-    places = stored(
-        items.select("item", F.posexplode(let(F.col("template"), lambda t: window_hashes(t, WINDOW_WORDS))).alias("at", "window")),
-        "benchmark-windows",
-    )
+    lengths = [r["n"] for r in items.select(F.least(F.size("template"), F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
+    places = None
+    for n in lengths or [WINDOW_WORDS]:
+        some = items.filter(F.least(F.size("template"), F.lit(WINDOW_WORDS)) == n)
+        found = some.select("item", F.posexplode(_windows(F.col("words"), n)).alias("at", "window"))
+        places = found if places is None else places.union(found)
+    places = stored(places, "benchmark-windows")
     sizes = places.groupBy("item").agg(F.count_distinct("window").alias("n_windows"), F.count("*").alias("n_places"))
     windows = places.select("item", "window").distinct()
     small = places.count() <= BROADCAST_WINDOWS
-    side, sizes = (F.broadcast(windows), F.broadcast(sizes)) if small else (windows, sizes)
 
-    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    seen = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("pos", "window")).join(side, "window")
+    docs = documents.select(F.col(id_column).alias("doc_id"), words(F.col(text)).alias("all")).filter("doc_id is not null")
+    seen = None
+    for n in lengths or [WINDOW_WORDS]:
+        found = docs.select("doc_id", "all", F.posexplode(_windows(F.col("all"), n)).alias("pos", "window"))
+        own = F.slice("all", F.col("pos") + 1, n).alias("words")
+        if small:  # the words of a window are cut out once it has matched
+            found = found.join(F.broadcast(windows), "window").select("doc_id", "item", "window", "pos", own)
+        else:
+            found = found.select("doc_id", "window", "pos", own).join(windows, "window").select("doc_id", "item", "window", "pos", "words")
+        seen = found if seen is None else seen.union(found)
     likely = (
         seen.groupBy("doc_id", "item")
-        .agg(F.collect_set(F.struct("window", "pos")).alias("hits"))
+        .agg(F.collect_set(F.struct("window", "pos", "words")).alias("hits"))
         # Each question window counts once, however often a document repeats it.
         .withColumn("n_matched", F.size(F.array_distinct(F.transform("hits", lambda h: h["window"]))))
-        .join(sizes, "item")
+        .join(F.broadcast(sizes) if small else sizes, "item")
         .withColumn("share", F.col("n_matched") / F.col("n_windows"))
         .filter(F.col("share") >= share)
         .select("doc_id", "item", "share", "n_places", "hits")
     )
-    held = _alignments(stored(likely, "benchmark-hits"), places, share)
-    # The written table has a known size, so that few matches are broadcast to the texts.
-    held = stored(held, "benchmark-matches")
-    listed = (
-        held.join(items, "item")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("share", "shifts", "template", "questions")).alias("items"))
-    )
-
-    def agreeing(w: Column) -> Column:
-        def questions(x: Column, t: Column) -> Column:
-            held = F.filter(
-                x["questions"],
-                lambda q: F.exists(x["shifts"], lambda shift: _consistent(q["slots"], x["template"], shift, w, t)),
-            )
-            return F.transform(held, lambda q: F.struct(q["item_id"].alias("item_id"), x["share"].alias("share")))
-
-        return let(_template(w), lambda t: F.sort_array(F.flatten(F.transform(F.col("items"), lambda x: questions(x, t)))))
-
+    held = stored(_alignments(stored(likely, "benchmark-hits"), places, share), "benchmark-matches")
+    agreeing = F.filter("questions", lambda q: _consistent(q["slots"], F.col("windows")))
     return (
-        docs.join(stored(listed, "benchmark-questions"), "doc_id")
-        .select("doc_id", let(words(F.col("text")), agreeing).alias("items"))
-        .filter(F.size("items") > 0)
-        .select(
-            "doc_id",
-            F.transform("items", lambda x: x["item_id"]).alias("item_ids"),
-            F.transform("items", lambda x: x["share"]).alias("shares"),
-        )
-        .dropDuplicates(["doc_id"])
+        held.join(items.select("item", "questions"), "item")
+        .select("doc_id", "share", F.explode(agreeing).alias("question"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(F.struct("question.item_id", "share"))).alias("items"))
+        .select("doc_id", F.col("items.item_id").alias("item_ids"), F.col("items.share").alias("shares"))
     )
 
 
