@@ -257,9 +257,12 @@ def test_wrappers_named_after_other_parts_keep_the_article(wrapper):
 
 
 @needs_tokenizers
-def test_token_files_round_trip(spark, documents, nothing, tmp_path):
+@pytest.mark.parametrize("rows_per_file", ["0", "2"])
+def test_token_files_round_trip(spark, documents, nothing, tmp_path, monkeypatch, rows_per_file):
     from tokenizers import Tokenizer
 
+    monkeypatch.setitem(token_files.ORC_OPTIONS, "maxRecordsPerFile", rows_per_file)
+
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(documents, str(tmp_path / "a"), file)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "a")).collect(), key=lambda r: r.start)

@@ -2,8 +2,8 @@
 
 ORC keeps ids as run-length encoded integers, splits files into stripes that are read in
 parallel, and holds row indexes and Bloom filters on the document id, so that a lookup by id
-reads few stripes. Rows carry their token offset within the file; a small table of file totals
-turns it into a corpus-wide offset.
+reads few stripes. Rows carry the number of the part they were written in and their token offset
+within it; a small table of part totals turns both into a corpus-wide offset.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +103,7 @@ def write_token_files(
     order: Sequence[str | Column] | None = None,
     end_id: int = END_ID,
 ) -> None:
-    """Write ``doc_id, n_tokens, file_start, ids`` as ORC files at a new path.
+    """Write ``doc_id, n_tokens, part, part_start, ids`` as ORC files at a new path.
 
     Files, and rows within them, follow ``order`` (by default the document id, nulls first;
     rows that share an id follow their text). An empty table gives an empty dataset.
@@ -117,7 +118,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_file)
-        start = 0
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at : at + 500]
@@ -126,12 +127,12 @@ def write_token_files(
                 ends = start + np.cumsum(sizes)
                 start = int(ends[-1])
                 yield pd.DataFrame(
-                    {"doc_id": some["doc_id"].array, "n_tokens": sizes, "file_start": ends - sizes, "ids": ids}
+                    {"doc_id": some["doc_id"].array, "n_tokens": sizes, "part": part, "part_start": ends - sizes, "ids": ids}
                 )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     encoded = ranged.select("doc_id", "text").mapInPandas(
-        encode, f"doc_id {kind}, n_tokens bigint, file_start bigint, ids array<int>"
+        encode, f"doc_id {kind}, n_tokens bigint, part int, part_start bigint, ids array<int>"
     )
     encoded.write.options(**ORC_OPTIONS).orc(path)
 
@@ -141,13 +142,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it in the stored order.
     """
-    rows = spark.read.orc(path).select("*", F.col("_metadata.file_name").alias("file"))
-    # One row per file: small enough to order in one task and to broadcast.
-    totals = rows.groupBy(F.col("file").alias("of_file")).agg(F.sum("n_tokens").alias("total"))
-    before = Window.orderBy("of_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = totals.select("of_file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    return rows.join(F.broadcast(files), F.col("file") == F.col("of_file")).select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids"
+    rows = spark.read.orc(path)
+    # One row per part: small enough to order in one task and to broadcast.
+    totals = rows.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("total"))
+    before = Window.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = totals.select("of_part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    return rows.join(F.broadcast(parts), F.col("part") == F.col("of_part")).select(
+        "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
 
 
