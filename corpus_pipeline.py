@@ -41,11 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, written as ORC in the order of the stored ``docs``.
 
-    Parquet part files are numbered in the order they were written, and rows keep their place
-    within a file, so file name and row index give the mixed order.
+    Parquet part files carry the number of the part they were written from, and rows keep their
+    place within a file, so part number, file name and row index give the mixed order.
     """
     path = new_workspace(spark, "corpus-tokens")
-    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    file = F.col("_metadata.file_name")
+    place = [F.regexp_extract(file, r"part-(\d+)", 1).cast("int"), file, F.col("_metadata.row_index")]
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, path, tokenizer, order=place)
     return token_files.read_token_files(spark, path)
