@@ -285,3 +285,32 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, data_dir, doc
     odd = lm_score.score_texts(documents.withColumn("held", F.lit(False)), "held", file).collect()
     assert len(odd) == documents.count() and all(r.score <= 0 and r.n_known == r.n_tokens for r in odd)
     assert lm_score.score_texts(nothing.withColumn("held", F.lit(None).cast("boolean")), "held", file).count() == 0
+
+
+def test_articles_in_languages_without_stop_words_are_kept():
+    # Russian: "A long paragraph of an article about how a large data system works and why that matters."
+    body = "Длинный абзац статьи о том, как работает большая система обработки данных и почему это важно."
+    for article in ("<article>{}</article>", "<div>{}</div>"):
+        inside = article.format(f"<h1>Заголовок</h1><p>{body}</p><p>{body}</p>")
+        page = f"<body><ul><li><a href=x>Главная</a></li></ul>{inside}<footer>2024</footer></body>"
+        assert html_text.main_text(page) == f"Заголовок\n{body}\n{body}"
+
+
+def test_link_paragraphs_and_tables_stay_in_an_article():
+    body = "This is a long paragraph of the article about how the big system works and why it is of interest."
+    cells = [f"Item {i}, model number {i * 1037}, colours red green blue black white, sizes 36 38 40 42 44 46 48" for i in range(3)]
+    table = "<table>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</table>"
+    links = "<ul><li><a href=x>More news</a></li></ul>"
+    page = f"<body><article><p>{body}</p><p><a href=x>See the full report</a></p>{table}<p>{body}</p>{links}</article></body>"
+    assert html_text.main_text(page) == "\n".join([body, "See the full report", *cells, body])
+
+
+def test_stop_words_are_expected_only_of_languages_with_a_list(spark):
+    # Distinct words, so that no other rule is broken; none is a stop word.
+    russian = " ".join(f"слово{i}" for i in range(40))
+    latin = " ".join(f"word{i}" for i in range(40))
+    upper = " ".join(f"THE{'' if i % 4 else ' '}{i}" for i in range(40))
+    rows = [(1, russian, None), (2, russian, "ru"), (3, latin, None), (4, latin, "en-GB"), (5, latin, "pl"), (6, upper, "en")]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good(documents, language="lang").collect()} == {1, 2, 5, 6}
+    assert {r.doc_id for r in quality_rules.keep_good(documents).collect()} == {1, 2, 6}

@@ -2,9 +2,12 @@
 
 A page is cut into text blocks. Navigation, forms, hidden parts and the like go at once. A class,
 id or role that names adverts, comments or a sidebar may also stand on a wrapper around the
-article, so such parts go only if what they hold does not speak for them. The first pass then judges the rest by length, link density
-and stop-word density; short blocks stay undecided. The second pass gives each undecided block
-the label of its nearest decided neighbour in the same part of the page.
+article, so such parts go only if what they hold does not speak for them. The first pass then judges
+the rest by length, link density and stop-word density; short blocks stay undecided. The second pass
+gives each undecided block the label of its nearest decided neighbour in the same part of the page.
+
+Stop words are known for a few languages only. Pages that have next to none of them are judged by
+length and links alone, and so are long blocks inside an article, such as tables and listings.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from trendlake.sources.lake import read_table
 LONG_CHARS = 80
 LINK_DENSITY = 0.5
 STOP_DENSITY = 0.05
+#: A page with a smaller share of stop words is taken to be in a language without a list.
+LISTED_DENSITY = 0.02
 
 _STOP = frozenset(STOP_WORDS)
 _TOKEN = re.compile(
@@ -59,6 +64,9 @@ class _Block:
     text: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     named: int = 0
+    article: bool = False
+    #: Whether it is a paragraph, where links are part of what the author writes.
+    paragraph: bool = False
 
 
 @dataclass
@@ -128,7 +136,7 @@ def _blocks(page: str) -> tuple[list[_Block], list[_Named]]:
         nonlocal block
         if block.text:
             found.append(block)
-        block = _Block(part, named=named)
+        block = _Block(part, named=named, article=articles > 0)
 
     at = 0
     for m in _TOKEN.finditer(page):
@@ -193,7 +201,7 @@ def _blocks(page: str) -> tuple[list[_Block], list[_Named]]:
         dropped += chrome
         articles += article
         stack.append((tag, chrome, article, around))
-        block = _Block(part, named=named)
+        block = _Block(part, named=named, article=articles > 0, paragraph=tag == "p")
     if at < len(page) and not dropped:
         block.text.append(page[at:])
         if links:
@@ -210,19 +218,27 @@ def _stop_words(words: list[str]) -> int:
     return sum(w.strip(".,;:!?\"'()%$&*#") in _STOP for w in words)
 
 
-def _judge(chars: int, linked: int, words: int, stop: int) -> bool | None:
+def _judge(chars: int, linked: int, words: int, stop: int, listed: bool) -> bool | None:
+    """True for main text, False for boilerplate, None if there is too little text to tell."""
     if linked > LINK_DENSITY * chars:
         return False
-    return True if chars >= LONG_CHARS and stop >= STOP_DENSITY * words else None
+    if chars < LONG_CHARS:
+        return None
+    return not listed or stop >= STOP_DENSITY * words
 
 
-def _label(text: str, linked: str) -> bool | None:
-    """True for main text, False for boilerplate, None if the block is too short to tell."""
-    words = text.lower().split() if len(text) >= LONG_CHARS else []
-    return _judge(len(text), len(linked), len(words), _stop_words(words))
+def _label(block: _Block, text: str, linked: str, listed: bool) -> bool | None:
+    """The first pass's label of one block."""
+    links = 0 if block.article and block.paragraph else len(linked)
+    if block.article or not listed or len(text) < LONG_CHARS:
+        return _judge(len(text), links, 0, 0, False)
+    words = text.lower().split()
+    return _judge(len(text), links, len(words), _stop_words(words), True)
 
 
-def _without_named(blocks: list[tuple[_Block, str, str]], parts: list[_Named]) -> list[tuple[_Block, str, str]]:
+def _without_named(
+    blocks: list[tuple[_Block, str, str]], parts: list[_Named], listed: bool
+) -> list[tuple[_Block, str, str]]:
     """The blocks outside those named parts that are not the article or around it.
 
     A part stays if it holds the main element or the page's only articles. Otherwise one whose
@@ -251,7 +267,7 @@ def _without_named(blocks: list[tuple[_Block, str, str]], parts: list[_Named]) -
     for strict in (True, False):
         gone = [False]
         for p in parts[1:]:
-            good = _judge(p.chars, p.linked, p.words, p.stop) is True
+            good = _judge(p.chars, p.linked, p.words, p.stop, listed) is True
             if p.begins:
                 stays = p.main or (p.article and not outside) or (not strict and p.mixed and good)
             else:
@@ -260,7 +276,7 @@ def _without_named(blocks: list[tuple[_Block, str, str]], parts: list[_Named]) -
         kept = [b for b in blocks if not gone[b[0].named]]
         if strict or len(kept) > len(left):
             left = kept
-        if any(_label(text, linked) for _, text, linked in left):
+        if any(_label(*b, listed) for b in left):
             break
     return left
 
@@ -275,8 +291,10 @@ def main_text(page: str | None) -> str:
         return ""
     found, parts = _blocks(page)
     texts = [(b, t, _squeeze(b.linked)) for b in found if (t := _squeeze(b.text))]
-    blocks = [(b.part, t, linked) for b, t, linked in _without_named(texts, parts)]
-    labels = [_label(t, linked) for _, t, linked in blocks]
+    words = " ".join(t for _, t, _ in texts).lower().split()
+    listed = _stop_words(words) >= LISTED_DENSITY * len(words)
+    blocks = _without_named(texts, parts, listed)
+    labels = [_label(*b, listed) for b in blocks]
     n = len(blocks)
     near: list[tuple[int, bool] | None] = [None] * n
     for order in (range(n), range(n - 1, -1, -1)):
@@ -284,7 +302,7 @@ def main_text(page: str | None) -> str:
         for i in order:
             if labels[i] is not None:
                 last = i
-            elif last is not None and blocks[last][0] == blocks[i][0]:
+            elif last is not None and blocks[last][0].part == blocks[i][0].part:
                 # At equal distance, main text wins.
                 here = (abs(i - last), not labels[last])
                 near[i] = min(near[i], here) if near[i] else here

@@ -19,6 +19,8 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 STOP_WORDS_FROM = 30
 
+#: Languages that STOP_WORDS covers.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in a is that it for on was with as be by this are or at from "
@@ -90,7 +92,7 @@ def _counts(text: Column) -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
             let(
                 lines,
@@ -103,15 +105,28 @@ def _counts(text: Column) -> Column:
     return let(words(text), of)
 
 
-def _measures(c: Column) -> dict[str, Column]:
+def _has_stop_word_list(text: Column, language: Column) -> Column:
+    """Whether a text's language is one whose stop words are known.
+
+    Without a stated language, a text counts as such if most of its letters are Latin.
+    """
+    code = F.lower(F.substring_index(F.translate(language, "_", "-"), "-", 1))
+    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+    latin = F.length(F.regexp_replace(text, r"\P{IsLatin}+", ""))
+    return F.coalesce(code.isin(*STOP_WORD_LANGUAGES), 2 * latin >= letters)
+
+
+def _measures(c: Column, text: Column, language: Column) -> dict[str, Column]:
     n = F.greatest(c["n_words"], F.lit(1))
     return {
         "n_words": c["n_words"],
         "repeat_word_pct": 100 * c["n_repeat_words"] / n,
         "mean_word_chars": c["word_chars"] / n,
         "symbols_per_word": c["n_symbols"] / n,
-        # Too few words say nothing about a share this small.
-        "stop_word_share": F.when(c["n_words"] < STOP_WORDS_FROM, F.lit(1.0)).otherwise(c["n_stop_words"] / n),
+        # Null, which breaks no rule, where too few words or an unlisted language say nothing.
+        "stop_word_share": F.when(
+            (c["n_words"] >= STOP_WORDS_FROM) & _has_stop_word_list(text, language), c["n_stop_words"] / n
+        ),
         "dup_line_share": (c["lines"]["all"] - c["lines"]["distinct"]) / F.greatest(c["lines"]["all"], F.lit(1)),
     }
 
@@ -133,6 +148,7 @@ def _failures(rules: Sequence[Rule], measures: dict[str, Column]) -> Column:
 def judge(
     documents: DataFrame,
     text: str = "text",
+    language: str | None = None,
     base_rules: Sequence[Rule] = BASE_RULES,
     rules: Sequence[Rule] = RULES,
     into: str = "quality",
@@ -141,11 +157,14 @@ def judge(
 
     Null and blank texts have no words and so break ``enough_words``. All rows and columns are
     kept; a column already named ``into`` is replaced. A text of any length is judged whole.
+    ``language`` names a column of language codes. Stop words are expected only of languages that
+    have a list; where the code is null or no column is given, of texts in Latin letters.
     """
     body = F.coalesce(F.col(text), F.lit(""))
+    code = F.col(language) if language else F.lit(None).cast("string")
 
     def verdict(c: Column) -> Column:
-        m = _measures(c)
+        m = _measures(c, body, code)
         base = _failures(base_rules, m)
         return let(
             F.struct(base.alias("base"), _failures(rules, m).alias("rest")),
@@ -164,12 +183,13 @@ def judge(
     return documents.withColumn(into, let(_counts(body), verdict))
 
 
-def keep_good(documents: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(documents: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """The documents that break no rule, with their columns unchanged."""
     name = free_name(documents.columns, "quality")
-    return judge(documents, text, into=name).filter(F.col(name)["kept"]).drop(name)
+    return judge(documents, text, language, into=name).filter(F.col(name)["kept"]).drop(name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every stored document."""
-    return judge(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return judge(documents, language="lang").select("doc_id", "quality.*")
