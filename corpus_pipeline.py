@@ -20,7 +20,7 @@ from trendlake.sources.lake import new_workspace, read_table
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, language="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
