@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -314,3 +317,23 @@ def test_stop_words_are_expected_only_of_languages_with_a_list(spark):
     documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     assert {r.doc_id for r in quality_rules.keep_good(documents, language="lang").collect()} == {1, 2, 5, 6}
     assert {r.doc_id for r in quality_rules.keep_good(documents).collect()} == {1, 2, 6}
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("chunk_ids, ids_at_once", [(1_500_000, 50_000), (300, 100)])
+def test_word_counts_and_base_score_equal_a_plain_count(spark, texts, monkeypatch, chunk_ids, ids_at_once):
+    monkeypatch.setattr(lm_score, "CHUNK_IDS", chunk_ids)
+    monkeypatch.setattr(lm_score, "IDS_AT_ONCE", ids_at_once)
+    rows = [(i, t, i % 3 == 0) for i, (_, t, *_) in enumerate(texts) if len(t or "") < 5000]
+    rows.append((99, "İstanbul ÉTÉ A b A\tB\x0bC\x1fD", False))
+    split = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t, _ in rows}
+    counts = Counter(w for i, _, held in rows if not held for w in split[i])
+    total = sum(counts.values())
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = lm_score.score_texts(spark.createDataFrame(rows, "doc_id int, text string, held boolean"), "held", file).collect()
+    assert sorted(r.doc_id for r in found) == sorted(split)
+    for r in found:
+        words = split[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert r.base_score == pytest.approx(base)
