@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.functions.text import sanitize_comment, ustrip_or_empty
 from trendlake.operators import prefix
 from trendlake.sources.lake import materialize
 
@@ -30,6 +31,7 @@ STAGES = (
 FINAL_STAGE = 4
 APPROVE = "approve"
 ESCALATE = "escalate"
+MODIFY = "modify"
 
 ORDER = ["decided_at", "decision_id"]
 KEY = "collection_id"
@@ -162,6 +164,35 @@ def approval_stage_entries(timeline: DataFrame) -> DataFrame:
     )
 
 
+#: The agent that works on a collection in each stage before the last.
+STAGE_AGENTS = {0: "trend", 1: "buyer", 2: "sustainability", 3: "storytelling"}
+
+
+def open_modifications(decisions: DataFrame) -> DataFrame:
+    """Collections whose latest ``modify`` decisions have not been followed by a move.
+
+    Returns ``collection_id, stage_name, agent, requests, request_text, last_request``. Requests count
+    from the last approval or escalation on; exported collections have none. Their comments are
+    joined by line feeds in replay order, without missing and blank ones.
+    """
+    place = F.struct("decided_at", "decision_id")
+    d = distinct_decisions(decisions).withColumn("_place", place)
+    # Aggregated per task before the shuffle, so a busy collection sends few rows.
+    moved = d.filter(F.col("decision_type").isin(APPROVE, ESCALATE)).groupBy(KEY).agg(F.max("_place").alias("_moved"))
+    stages = approval_stage(decisions).filter(F.col("stage") != FINAL_STAGE).select(KEY, "stage", "stage_name")
+    state = stages.join(moved.withColumnRenamed(KEY, "_key"), F.col(KEY).eqNullSafe(F.col("_key")), "left").drop("_key")
+    asked = d.filter(F.col("decision_type") == MODIFY).select(F.col(KEY).alias("_key"), "_place", "comment")
+    pending = asked.join(state, F.col(KEY).eqNullSafe(F.col("_key"))).filter("_moved is null or _place > _moved")
+    text = F.when(ustrip_or_empty("comment") != "", sanitize_comment("comment"))
+    lines = F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct("_place", text.alias("text")))))
+    agent = F.element_at(F.create_map(*[F.lit(x) for pair in STAGE_AGENTS.items() for x in pair]), F.col("stage"))
+    return pending.groupBy(KEY, "stage", "stage_name").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.array_join(F.transform(lines, lambda x: x["text"]), "\n").alias("request_text"),
+        F.max("_place")["decision_id"].alias("last_request"),
+    ).select(KEY, "stage_name", agent.alias("agent"), "requests", "request_text", "last_request")
+
+
 def stage_moves(decisions: Column) -> Column:
     """The stage that a series of decisions leads to, from each stage it could start at.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import python_float_text, ustrip
-from trendlake.operators import models, prompts, retrieval, rules, silver
+from trendlake.operators import models, prompts, retrieval, rules, silver, workflow
 from trendlake.plans.layers import _lake
 from trendlake.plans.retrieval import brief_queries, trend_documents
 from trendlake.sources.lake import Lake, materialize, read_table
@@ -134,6 +134,28 @@ def buyer_commentary_batch(
     return lake.overwrite(out, "agents", "buyer_commentary")
 
 
+def modification_rework(
+    spark: SparkSession, root: str, factory: models.ModelFactory = models.draft_model, lake: Lake | None = None
+) -> DataFrame:
+    """Each collection's open modification requests, answered by the agent of its current stage.
+
+    The prompt names the newest request, so a request that repeats an earlier one's words is asked
+    again, while a rerun over the same log calls the model only for prompts that failed.
+    """
+    lake = _lake(spark, lake, "modification_rework")
+    pending = materialize(workflow.open_modifications(read_table(spark, root, "decisions")))
+    prompt = F.concat(
+        F.lit("You are the "), "agent", F.lit(" agent. Revise your last proposal as the reviewers ask.\nCollection: "),
+        F.coalesce("collection_id", F.lit("unnamed")), F.lit("\nRequest: "), F.coalesce("last_request", F.lit("unnamed")),
+        F.lit("\n"), "request_text",
+    )
+    answers = ask_once(lake, pending.select(F.col("collection_id").alias("request_id"), prompt.alias("prompt")), factory)
+    out = pending.join(answers, F.col("collection_id").eqNullSafe(F.col("request_id")), "left").select(
+        "collection_id", "stage_name", "agent", "requests", "request_text", "answer", "error"
+    )
+    return lake.overwrite(out, "agents", "modification_rework")
+
+
 def _concepts(requests: DataFrame) -> DataFrame:
     """Collection concepts named in requests, with the materials, markets and audience given for them."""
     named = requests.filter(F.col("concept").isNotNull()).withColumn("concept_key", ustrip(F.col("concept")))
