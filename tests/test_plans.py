@@ -51,3 +51,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_detector_sees_the_offset_window(spark, sf0001):
     assert unpartitioned_windows(plan_text(layers.sentiment_ranked(spark, sf0001)))
+
+
+def test_sales_lines_are_not_shuffled_by_season(spark, sf0001):
+    # Four seasons would put most sales lines into a few tasks, also where no table's size is known to be small.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(demand.demand_training_set(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(fashion_season" not in plan and "BroadcastHashJoin" in plan
