@@ -44,6 +44,8 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 OUTPUT_SCHEMA = T.StructType([T.StructField("task_id", T.StringType()), *SUMMARY_SCHEMA.fields])
+#: The summary with the time of the task's last news. Every read or write of state is a call to the JVM, so they share one.
+STATE_SCHEMA = T.StructType([*SUMMARY_SCHEMA.fields, T.StructField("seen", T.LongType())])
 IDLE = timedelta(days=30)
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,14 +58,13 @@ class AnswerState(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
+        self.summary = handle.getValueState("summary", STATE_SCHEMA)
         self.events = handle.getMapState("events", "seq bigint", "text string, context_id string")
-        self.seen = handle.getValueState("seen", "at bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         now = timerValues.getCurrentProcessingTimeInMs()
-        known = self.summary.exists()
-        opened, final, text_seq, text, context_seq, context = self.summary.get() if known else (now, *[None] * 5)
+        known = self.summary.get()
+        opened, final, text_seq, text, context_seq, context, _ = known or (now, *[None] * 6)
         for r in rows:
             if not r.valid or final is not None and r.seq > final:
                 continue
@@ -79,9 +80,8 @@ class AnswerState(StatefulProcessor):
         if final is not None and max(text_seq or 0, context_seq or 0) > final:
             text_seq, text, context_seq, context = self._up_to(final)
         found = (opened, final, text_seq, text, context_seq, context)
-        self.summary.update(found)
-        self.seen.update((now,))
-        if not known:
+        self.summary.update((*found, now))
+        if known is None:
             self.handle.registerTimer(now + self.idle_ms)
         yield Row(task_id=key[0], **dict(zip(SUMMARY_SCHEMA.names, found, strict=True)))
 
@@ -97,12 +97,12 @@ class AnswerState(StatefulProcessor):
         return (*text, *context)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        due = self.seen.get()[0] + self.idle_ms
+        due = self.summary.get()[-1] + self.idle_ms
         if due > expiredTimerInfo.getExpiryTimeInMs():
             self.handle.registerTimer(due)
         else:
-            for state in (self.summary, self.events, self.seen):
-                state.clear()
+            self.summary.clear()
+            self.events.clear()
         return iter(())
 
     def close(self) -> None:
