@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendlake.llm import chat, decontaminate, html_text, lm_score, mixing, quality_rules, repeated_passages
+from trendlake.llm import attention, chat, decontaminate, html_text, lm_score, mixing, quality_rules, repeated_passages
 from trendlake.llm import simhash, suffix_array, token_files
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -337,3 +337,28 @@ def test_word_counts_and_base_score_equal_a_plain_count(spark, texts, monkeypatc
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert r.base_score == pytest.approx(base)
+
+
+def test_topics_and_attention_learn_from_every_text(spark):
+    # Made-up ids: 0 to 8 start words, 9 ends a text.
+    rng, end = np.random.default_rng(1), 9
+    texts = [np.r_[rng.integers(0, end, rng.integers(0, 200)), end] for _ in range(60)]
+    encoded = spark.createDataFrame([(bytearray(t.astype(np.uint16).tobytes()),) for t in texts], "ids binary").repartition(5)
+    outline = np.log(rng.dirichlet(np.ones(3), end + 1)).astype(np.float32)
+    counts = lm_score.count_by_topic(encoded, outline)
+    expected = np.zeros_like(counts)
+    for t in texts:
+        expected[:, outline[t].sum(0).argmax()] += np.bincount(t, minlength=end + 1)
+    assert (counts == expected).all()
+    starts = np.arange(end + 1) < end
+    tables = attention.make_tables(counts.T, np.ones((end + 1, 2)), starts, end)
+    before = attention.start_weights(tables)
+    after, windows = lm_score.fit_attention(encoded, before, tables, end)
+    cut = [attention.windows(t.astype(np.int32), end) for t in texts]
+    assert windows == sum(len(seen) for seen, _ in cut)
+
+    def loss(w):
+        chances = [c for c, *_ in attention.next_chances(w, tables, [t.astype(np.int32) for t in texts], end)]
+        return -np.log(np.concatenate(chances)).mean()
+
+    assert loss(after) < loss(before)
