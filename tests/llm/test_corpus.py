@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,6 +281,20 @@ def test_token_files_round_trip(spark, documents, nothing, tmp_path, monkeypatch
 
 
 @needs_tokenizers
+def test_letters_and_marks_are_encoded_apart(monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole = token_files.WordEncoder(file), []
+    monkeypatch.setattr(encoder, "_encode_whole", lambda w, f=encoder._encode_whole: whole.extend(w) or f(w))
+    # Made up: marks and capitals around one stem, an added token, and white space beyond ASCII.
+    texts = ["Stem, (stem) STEM... été. É!", "don't <|endoftext|> x<|ENDOFTEXT|> 12ab", None, " \t", "a\u00a0b \u65e5\u672c Ã© é"]
+    plain = Tokenizer.from_file(file)
+    expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert encoder.encode(pa.array(texts), 1).to_pylist() == expected
+    assert sorted(whole) == sorted([" don't", " <|endoftext|>", " x<|ENDOFTEXT|>", " 12ab", " a\u00a0b", " \u65e5\u672c", " Ã©"])
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_dir, documents, nothing):
     scores = lm_score.document_scores(spark, f"{data_dir}/sf0.1").filter("held_out")
     total = scores.agg(F.sum("score").alias("own"), F.sum("base_score").alias("base")).first()
