@@ -295,6 +295,7 @@ def test_letters_and_marks_are_encoded_apart(monkeypatch):
     assert sorted(whole) == sorted([" don't", " <|endoftext|>", " x<|ENDOFTEXT|>", " 12ab", " a\u00a0b", " \u65e5\u672c", " Ã©"])
 
 
+@needs_tokenizers
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_dir, documents, nothing):
     scores = lm_score.document_scores(spark, f"{data_dir}/sf0.1").filter("held_out")
     total = scores.agg(F.sum("score").alias("own"), F.sum("base_score").alias("base")).first()
@@ -354,6 +355,18 @@ def test_word_counts_and_base_score_equal_a_plain_count(spark, texts, monkeypatc
         assert r.base_score == pytest.approx(base)
 
 
+@needs_tokenizers
+def test_words_of_held_out_texts_alone_are_not_kept(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(lm_score, "stored", lambda df, label, *a, f=lm_score.stored: kept.setdefault(label, f(df, label, *a)))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(1, "one two", False), (2, "two three four", True)]
+    found = lm_score.score_texts(spark.createDataFrame(rows, "doc_id int, text string, held boolean"), "held", file).collect()
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in found} == {1: (3, 3, 3), 2: (4, 2, 3)}
+    # Two words and the end of a text.
+    assert kept["word-counts"].count() == 3
+
+
 def test_topics_and_attention_learn_from_every_text(spark):
     # Made-up ids: 0 to 8 start words, 9 ends a text.
     rng, end = np.random.default_rng(1), 9
