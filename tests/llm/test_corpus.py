@@ -355,6 +355,15 @@ def test_word_counts_and_base_score_equal_a_plain_count(spark, texts, monkeypatc
         assert r.base_score == pytest.approx(base)
 
 
+@needs_tokenizers
+def test_empty_texts_do_not_shift_words_with_white_space_of_their_own():
+    encoder = lm_score.SpacedWordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 50256)
+    texts = ["", "a\u00a0b", "c"]
+    alone = [encoder.encode(pa.array([t]), 50256).to_pylist()[0] for t in texts]
+    assert alone[0] == [50256]
+    assert encoder.encode(pa.array(texts), 50256).to_pylist() == alone
+
+
 @needs_tokenizers
 def test_words_of_held_out_texts_alone_are_not_kept(spark, monkeypatch):
     kept = {}
