@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -376,6 +377,46 @@ def test_words_of_held_out_texts_alone_are_not_kept(spark, monkeypatch):
     assert kept["word-counts"].count() == 3
 
 
+def _attention_case(count):
+    """Made-up tables, and random windows over them: ids 0 to 5 start words, 6 to 8 go on, 9 ends a text."""
+    rng, end = np.random.default_rng(3), 9
+    tables = attention.make_tables(rng.integers(1, 5000, (3, end + 1)), rng.integers(1, 9, (end + 1, 2)), np.arange(end + 1) < 6, end)
+    texts = [np.r_[rng.integers(0, end, 60), end].astype(np.int32) for _ in range(count)]
+    seen, following = (np.concatenate([attention.windows(t, end)[i] for t in texts]) for i in (0, 1))
+    return tables, texts, seen, following
+
+
+def test_attention_moves_each_weight_against_its_slope():
+    tables, texts, seen, following = _attention_case(12)
+    start = attention.start_weights(tables)
+    start["q"] *= 0.1
+
+    def loss(w):
+        return -np.log(np.concatenate([c for c, *_ in attention.next_chances(w, tables, texts, 9)]).astype(float)).sum()
+
+    # The first step moves every weight by the rate, whatever the size of its slope.
+    moved = attention.fit(tables, start, [(seen, following, 1e-3)])
+    for name, values in start.items():
+        for at in np.ndindex(values.shape):
+            up, down = ({n: w.copy() for n, w in start.items()} for _ in range(2))
+            up[name][at] += 0.02
+            down[name][at] -= 0.02
+            slope = loss(up) - loss(down)
+            if abs(slope) > 0.01:
+                assert np.sign(moved[name][at] - values[at]) == -np.sign(slope), (name, at)
+
+
+def test_attention_needs_no_more_memory_for_steps_of_more_windows():
+    tables, _, seen, following = _attention_case(200)
+    peaks = []
+    for count in (64, 384):
+        tracemalloc.start()
+        attention.fit(tables, attention.start_weights(tables), [(seen[:count], following[:count], 1e-3)])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0] < 3e6
+
+
 def test_topics_and_attention_learn_from_every_text(spark):
     # Made-up ids: 0 to 8 start words, 9 ends a text.
     rng, end = np.random.default_rng(1), 9
